@@ -31,11 +31,12 @@ def _bucket_of(order_col: str, cuts: str) -> Column:
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     sum_cols: Sequence[str],
     descending: bool = True,
     lead_cols: Sequence[str] = (),
     buckets: int = 128,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add inclusive running sums, group totals and next-row values.
 
@@ -45,8 +46,15 @@ def running_totals(
     the group's total. For each column ``c`` of ``lead_cols`` it has
     ``next_c``, the value on the following row in that order (NULL on the
     last row) and ``has_next``.
+
+    ``order_col`` may be several columns, compared in turn. The buckets are cut
+    on ``bucket_col`` (default: the first ordering column), which must be
+    numeric and never decrease along the order, such as a byte prefix of a
+    string (see :func:`order_prefix`).
     """
     group_cols = list(group_cols)
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    bucket_col = bucket_col or order_cols[0]
     if not group_cols:
         df = df.withColumn(_GROUP, F.lit(0))
         keys = [_GROUP]
@@ -54,8 +62,8 @@ def running_totals(
         keys = group_cols
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*keys).agg(
-        F.percentile_approx(order_col, probs, 20 * buckets).alias("__cuts"))
-    raw_bucket = _bucket_of(order_col, "__cuts")
+        F.percentile_approx(bucket_col, probs, 20 * buckets).alias("__cuts"))
+    raw_bucket = _bucket_of(bucket_col, "__cuts")
     bucket = (F.lit(buckets - 1) - raw_bucket) if descending else raw_bucket
     placed = df.join(cuts, keys, "inner").withColumn("__bucket", bucket).drop("__cuts")
 
@@ -63,7 +71,8 @@ def running_totals(
     first_of = F.max_by if descending else F.min_by
     bucket_aggs = [F.sum(c).alias(f"__b_{c}") for c in sum_cols]
     if lead_cols:
-        bucket_aggs.append(first_of(F.struct(*[F.col(c) for c in lead_cols]), F.col(order_col)).alias("__first"))
+        order_key = F.struct(*[F.col(c) for c in order_cols])
+        bucket_aggs.append(first_of(F.struct(*[F.col(c) for c in lead_cols]), order_key).alias("__first"))
     per_bucket = placed.groupBy(*keys, "__bucket").agg(*bucket_aggs)
     ordered = Window.partitionBy(*keys).orderBy("__bucket")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -74,8 +83,8 @@ def running_totals(
         offsets.append(F.lead("__first").over(ordered).alias("__next_first"))
     offsets_df = per_bucket.select(*keys, "__bucket", *offsets)
 
-    within = Window.partitionBy(*keys, "__bucket").orderBy(F.col(order_col).desc() if descending
-                                                          else F.col(order_col).asc())
+    within = Window.partitionBy(*keys, "__bucket").orderBy(
+        *[F.col(c).desc() if descending else F.col(c).asc() for c in order_cols])
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = placed.join(offsets_df, keys + ["__bucket"], "inner")
     cols = [F.col(c) for c in df.columns if c != _GROUP]
@@ -89,3 +98,13 @@ def running_totals(
         cols.append(F.when(last_in_bucket, F.col("__next_first").isNotNull())
                     .otherwise(F.lit(True)).alias("has_next"))
     return out.select(*cols)
+
+
+def order_prefix(text: Column, width: int = 7) -> Column:
+    """A non-negative long from the first ``width`` UTF-8 bytes, ordered like the text.
+
+    Byte order of UTF-8 is code-point order, and shorter text pads with zero
+    bytes, so ``a <= b`` implies ``order_prefix(a) <= order_prefix(b)``.
+    """
+    head = F.substring(F.encode(text, "UTF-8"), 1, width)
+    return F.conv(F.rpad(F.hex(head), 2 * width, "0"), 16, 10).cast("long")

@@ -77,7 +77,7 @@ def _normalise_sql(schema, table: str, name: str) -> str:
         if isinstance(f.dataType, T.StringType):
             cols.append(f"CASE WHEN {f.name} IN ({markers}) THEN NULL ELSE {f.name} END AS {f.name}")
         elif isinstance(f.dataType, T.DoubleType):
-            cols.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
+            cols.append(f"CASE WHEN CAST({f.name} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {f.name} END AS {f.name}")
         else:
             cols.append(f.name)
     return f"{name} AS (SELECT {', '.join(cols)} FROM {table})"
