@@ -118,7 +118,7 @@ def score_event_quarantine(events: DataFrame, model_runs: DataFrame, customer_id
                    prob.isNull().alias("failed"),
                    (F.isnan(prob) | (prob < 0) | (prob > 1) | ~F.coalesce(pred.isin(0, 1), F.lit(False)))
                    .alias("out_of_range"),
-                   ~F.coalesce(F.col("source").isin(*SOURCES), F.lit(False)).alias("unknown_source"),
+                   (~F.coalesce(F.col("source").isin(*SOURCES), F.lit(False))).alias("unknown_source"),
                    F.col("__known_model").isNull().alias("unknown_model"),
                    F.col("__known_customer").isNull().alias("unknown_customer"),
                    F.when(F.col("source") == "backtest", ~F.coalesce(fold.between(0, 4), F.lit(False)))

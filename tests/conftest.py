@@ -1,12 +1,17 @@
+import datetime
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 
 from churnwise.session import build_session
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ("churn_training", "churn_scoring", "score_events", "model_runs", "feature_catalog")
 
 
@@ -37,18 +42,30 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6) + 0.0
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _norm(value.item())
     return value
 
 
+def _key(row):
+    return tuple((v is None, str(type(v)), round(v, 4) if isinstance(v, float) else v if v is not None else 0)
+                 for v in row)
+
+
 def rows_of(records):
-    out = [tuple(_norm(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, con, sql):
@@ -56,4 +73,4 @@ def assert_same(spark_df, con, sql):
     want = rows_of(con.execute(sql).fetchall())
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), (a, b)
