@@ -97,6 +97,46 @@ def live_model_version(events: DataFrame) -> Column:
         .select(F.col("m.model_version")).scalar()
 
 
+RULES = ("conflicting_copies", "failed", "out_of_range", "unknown_source", "unknown_model", "unknown_customer",
+         "bad_fold", "early_arrival")
+
+
+def flag_rules(events: DataFrame, model_runs: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """The event columns plus one boolean per row-level rule (all rules but conflicting_copies).
+
+    The registry of model versions and the known customer ids are joined as
+    lookup tables; both are deduplicated first, so the joins never multiply
+    event rows.
+    """
+    versions = model_runs.select(F.col("model_version").alias("__mv")).dropDuplicates(["__mv"]) \
+        .withColumn("__known_model", F.lit(True))
+    known = customer_ids.select(F.col("customer_id").alias("__cid")).distinct() \
+        .withColumn("__known_customer", F.lit(True))
+    prob, pred, fold = F.col("churn_probability"), F.col("churn_prediction"), F.col("fold")
+    flags = {
+        "failed": prob.isNull(),
+        "out_of_range": F.isnan(prob) | (prob < 0) | (prob > 1) | ~F.coalesce(pred.isin(0, 1), F.lit(False)),
+        "unknown_source": ~F.coalesce(F.col("source").isin(*SOURCES), F.lit(False)),
+        "unknown_model": F.col("__known_model").isNull(),
+        "unknown_customer": F.col("__known_customer").isNull(),
+        "bad_fold": F.when(F.col("source") == "backtest", ~F.coalesce(fold.between(0, 4), F.lit(False)))
+                     .otherwise(fold.isNotNull()),
+        "early_arrival": F.col("ingested_at") < F.col("scored_at"),
+    }
+    joined = (events.join(versions, events.model_version == F.col("__mv"), "left")
+              .join(known, events.customer_id == F.col("__cid"), "left"))
+    return joined.select(*[F.col(c) for c in events.columns],
+                         *[F.coalesce(expr, F.lit(False)).alias(name) for name, expr in flags.items()])
+
+
+def first_broken_rule(rules=RULES) -> Column:
+    """The first rule whose flag column is true, or NULL."""
+    reason = F.lit(None).cast("string")
+    for r in reversed(rules):
+        reason = F.when(F.col(r), F.lit(r)).otherwise(reason)
+    return reason
+
+
 def score_event_quarantine(events: DataFrame, model_runs: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Events breaking a rule of the log, with the first broken rule and the number of stored copies.
 
@@ -104,37 +144,15 @@ def score_event_quarantine(events: DataFrame, model_runs: DataFrame, customer_id
     unknown_model, unknown_customer, bad_fold, early_arrival. A rule holds when
     any copy breaks it. ``customer_ids`` has one column, ``customer_id``.
     """
-    versions = model_runs.select(F.col("model_version").alias("__mv"), F.lit(True).alias("__known_model")) \
-        .dropDuplicates(["__mv"])
-    known = customer_ids.select(F.col("customer_id").alias("__cid")).distinct() \
-        .withColumn("__known_customer", F.lit(True))
-    prob, pred, fold = F.col("churn_probability"), F.col("churn_prediction"), F.col("fold")
-    flagged = (events
-               .join(versions, events.model_version == F.col("__mv"), "left")
-               .join(known, events.customer_id == F.col("__cid"), "left")
-               .select(
-                   "event_id",
-                   F.struct(*[F.col(c) for c in events.columns]).alias("__row"),
-                   prob.isNull().alias("failed"),
-                   (F.isnan(prob) | (prob < 0) | (prob > 1) | ~F.coalesce(pred.isin(0, 1), F.lit(False)))
-                   .alias("out_of_range"),
-                   (~F.coalesce(F.col("source").isin(*SOURCES), F.lit(False))).alias("unknown_source"),
-                   F.col("__known_model").isNull().alias("unknown_model"),
-                   F.col("__known_customer").isNull().alias("unknown_customer"),
-                   F.when(F.col("source") == "backtest", ~F.coalesce(fold.between(0, 4), F.lit(False)))
-                   .otherwise(fold.isNotNull()).alias("bad_fold"),
-                   (F.col("ingested_at") < F.col("scored_at")).alias("early_arrival"),
-               ))
-    rules = ["failed", "out_of_range", "unknown_source", "unknown_model", "unknown_customer",
-             "bad_fold", "early_arrival"]
+    flagged = flag_rules(events, model_runs, customer_ids).withColumn(
+        "__row", F.struct(*[F.col(c) for c in events.columns]))
+    row_rules = [r for r in RULES if r != "conflicting_copies"]
     per_event = flagged.groupBy("event_id").agg(
         F.count("*").alias("copies"),
         (~F.min("__row").eqNullSafe(F.max("__row"))).alias("conflicting_copies"),
-        *[F.bool_or(F.coalesce(F.col(r), F.lit(False))).alias(r) for r in rules])
-    reason = F.lit(None).cast("string")
-    for r in reversed(["conflicting_copies"] + rules):
-        reason = F.when(F.col(r), F.lit(r)).otherwise(reason)
-    return per_event.select("event_id", reason.alias("reason"), "copies").filter(F.col("reason").isNotNull())
+        *[F.bool_or(F.col(r)).alias(r) for r in row_rules])
+    return per_event.select("event_id", first_broken_rule().alias("reason"), "copies") \
+        .filter(F.col("reason").isNotNull())
 
 
 def daily_score_monitor(events: DataFrame) -> DataFrame:
