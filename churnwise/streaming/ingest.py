@@ -38,11 +38,11 @@ def start_ingest(spark: SparkSession, folder: str, out_dir: str, max_files_per_t
     customers = known_customers(spark, folder).distinct().persist()
     events = without_copies(score_stream(spark, folder, max_files_per_trigger))
     row_rules = [r for r in RULES if r != "conflicting_copies"]
-    checked = flag_rules(events, registry, customers).withColumn("reason", first_broken_rule(row_rules))
     clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Lookups join each micro-batch as ordinary tables, kept in memory across batches.
+        batch = flag_rules(batch, registry, customers).withColumn("reason", first_broken_rule(row_rules)).persist()
         batch.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS) \
             .write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
         batch.filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason") \
@@ -50,7 +50,7 @@ def start_ingest(spark: SparkSession, folder: str, out_dir: str, max_files_per_t
         batch.unpersist()
 
     try:
-        run_until_caught_up(checked.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
+        run_until_caught_up(events.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
     finally:
         registry.unpersist()
         customers.unpersist()

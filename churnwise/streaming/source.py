@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from churnwise.sources.schemas import SCORE_EVENTS
 
-# Redelivered copies share their event_id and arrival time; a copy arriving
-# within this delay of the newest arrival seen so far is recognised as a copy.
-DEDUPE_DELAY = "7 days"
-
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -44,9 +40,15 @@ def score_stream(spark: SparkSession, folder: str, max_files_per_trigger: int =
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def without_copies(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered events across micro-batches, with state bounded by the arrival-time watermark."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Drop redelivered events across micro-batches and restarts.
+
+    The state store keeps every event_id seen, so a copy is recognised however
+    late or out of order it arrives; no watermark can drop a first arrival.
+    The state grows with the number of events, which the RocksDB state store
+    keeps on local disk and in the checkpoint rather than in memory.
+    """
+    return stream.dropDuplicates(["event_id"])
 
 
 def batch_writer(path: str):
@@ -68,7 +70,8 @@ def latest_by_batch(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The most recent entry of each key in a changelog of full-value updates."""
     payload = [c for c in changelog.columns if c not in keys and c != "batch_id"]
     newest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("__v"))
-    return newest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in payload])
+    ordered = [c for c in changelog.columns if c != "batch_id"]
+    return newest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
