@@ -13,26 +13,31 @@ def probability_histogram(df: DataFrame, col: str = "churn_probability", bins: i
     """Equal-width bins over the observed [min, max] of ``col``, empty bins kept.
 
     Bin b holds e_b <= v < e_(b+1) with e_b = lo + b * width, and the last bin
-    also holds the maximum; a constant column widens by 0.5 each way. The
-    range comes from scalar subqueries, so each row is binned in one pass and
-    only the per-bin counts are shuffled.
+    also holds the maximum; a constant column widens by 0.5 each way. One
+    aggregate finds the range (three numbers reach the driver), then each row
+    is binned against literal edges in one pass and only the per-bin counts
+    are shuffled.
     """
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n"))
-    lo_raw, hi_raw = stats.select("lo").scalar(), stats.select("hi").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(float(bins))
+    spark = df.sparkSession
+    schema = "bin int, bin_start double, bin_end double, customers long"
+    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
+    if not stats["n"]:
+        return spark.createDataFrame([], schema)
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
 
     def edge(b):
-        return F.when(b >= bins, hi).otherwise(lo + b.cast("double") * width)
+        return F.when(b >= bins, F.lit(hi)).otherwise(F.lit(lo) + b.cast("double") * F.lit(width))
 
     v = F.col(col)
-    guess = F.floor((v - lo) / width).cast("int")
-    guess = F.least(F.greatest(guess, F.lit(0)), F.lit(bins - 1))
+    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(0)), F.lit(bins - 1))
+    # Floating-point division can land one bin off; compare with the edges themselves.
     lowered = F.when((guess > 0) & (v < edge(guess)), guess - 1).otherwise(guess)
     raised = F.when((lowered < bins - 1) & (v >= edge(lowered + 1)), lowered + 1).otherwise(lowered)
     counts = df.filter(v.isNotNull()).select(raised.alias("bin")).groupBy("bin").agg(F.count("*").alias("customers"))
-    grid = stats.filter(F.col("n") > 0).select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         F.col("bin").cast("int"), edge(F.col("bin")).alias("bin_start"), edge(F.col("bin") + 1).alias("bin_end"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"))
