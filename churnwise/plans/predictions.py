@@ -187,19 +187,29 @@ SELECT (SELECT count(*) FROM churn_training) AS train_rows, CAST(42 AS INTEGER)
 
 
 def summary_frame(spark: SparkSession, train: DataFrame, test: DataFrame, preds: DataFrame) -> DataFrame:
-    """One row of key figures from scalar subqueries over the three tables (no joins)."""
+    """One row of key figures: one aggregate pass over each of the three tables, no joins.
+
+    Each table's figures come from a single scalar subquery returning a
+    struct, so every table is read once.
+    """
     pred = F.col("churn_prediction")
     nulls = sum((F.count_if(F.col(c).isNull()) for c in preds.columns), F.lit(0).cast("long"))
-    return spark.range(1).select(
-        train.select(F.count("*")).scalar().alias("train_rows"),
+    t = train.select(F.struct(F.count("*").alias("rows"),
+                              F.avg(F.col("churn").cast("double")).alias("rate")).alias("t")).scalar()
+    s = test.select(F.count("*")).scalar()
+    p = preds.select(F.struct(F.count("*").alias("rows"), F.avg(pred.cast("double")).alias("rate"),
+                              F.count_if(pred == 1).alias("churners"), F.count_if(pred == 0).alias("active"),
+                              nulls.alias("nulls")).alias("p")).scalar()
+    return spark.range(1).select(t.alias("t"), s.alias("test_rows"), p.alias("p")).select(
+        F.col("t.rows").alias("train_rows"),
         F.lit(len(train.columns) - 2).cast("int").alias("train_features"),
-        test.select(F.count("*")).scalar().alias("test_rows"),
-        preds.select(F.count("*")).scalar().alias("pred_rows"),
-        train.select(F.avg(F.col("churn").cast("double"))).scalar().alias("churn_rate_train"),
-        preds.select(F.avg(pred.cast("double"))).scalar().alias("churn_rate_pred"),
-        preds.select(F.count_if(pred == 1)).scalar().alias("pred_churners"),
-        preds.select(F.count_if(pred == 0)).scalar().alias("pred_active"),
-        preds.select(nulls).scalar().alias("null_count"))
+        "test_rows",
+        F.col("p.rows").alias("pred_rows"),
+        F.col("t.rate").alias("churn_rate_train"),
+        F.col("p.rate").alias("churn_rate_pred"),
+        F.col("p.churners").alias("pred_churners"),
+        F.col("p.active").alias("pred_active"),
+        F.col("p.nulls").alias("null_count"))
 
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
