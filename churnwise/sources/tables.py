@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,34 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+_cached: dict[tuple[str, str], DataFrame] = {}
+_cache_lock = threading.Lock()
+
+
+def cached_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table read once per application and kept for reuse by later reports.
+
+    Blocks stay in executor memory and spill to disk under pressure; a lost
+    executor's blocks are rebuilt from the Parquet scan. Release them with
+    :func:`release_tables`.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(table_path(folder, name)))
+    with _cache_lock:
+        if key not in _cached:
+            _cached[key] = read_table(spark, folder, name).persist(StorageLevel.MEMORY_AND_DISK)
+        return _cached[key]
+
+
+def release_tables(spark: SparkSession) -> int:
+    """Unpersist every table this application cached; returns how many were released."""
+    app = spark.sparkContext.applicationId
+    with _cache_lock:
+        keys = [k for k in _cached if k[0] == app]
+        for k in keys:
+            _cached.pop(k).unpersist()
+    return len(keys)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV, treating the usual missing markers as NULL.
 

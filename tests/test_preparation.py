@@ -67,3 +67,16 @@ def test_folds_balance_and_are_stable(spark, scale):
     shuffled = cleaned_training(spark, data_dir(scale)).clean.repartition(7, "age").orderBy(F.rand(3))
     again = {r.customer_id: r.fold for r in folds.stratified_folds(shuffled).collect()}
     assert again == {r.customer_id: r.fold for r in rows}
+
+
+def test_cached_table_is_read_once_and_released(spark):
+    from churnwise.sources.tables import cached_table, read_table, release_tables
+    folder = data_dir("sf0.001")
+    first = cached_table(spark, folder, "churn_scoring")
+    assert cached_table(spark, folder, "churn_scoring") is first
+    assert first.storageLevel.useMemory and first.storageLevel.useDisk
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, read_table(spark, folder, "churn_scoring").collect()))
+    assert release_tables(spark) >= 1
+    assert not first.storageLevel.useMemory
+    assert cached_table(spark, folder, "churn_scoring") is not first
+    release_tables(spark)
