@@ -1,7 +1,7 @@
 """Live tables over the score stream: latest scores, tier counts and hourly volume.
 
-Each job keeps its state in Spark's state store (keyed aggregations, or a
-custom per-customer state for tier moves) and writes every micro-batch's
+Each job keeps its state in Spark's state store (keyed streaming
+aggregations) and writes every micro-batch's
 updates exactly once to a changelog; reading folds the changelog into the
 current table. No watermark drops late rows from these aggregations, so late
 scores always count, and a late older score never replaces a newer one
@@ -10,17 +10,13 @@ because the state keeps the greatest (scored_at, event_id).
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from churnwise.functions.tiers import HIGH_CUT, LOW_CUT, MEDIUM_CUT, TIERS
+from churnwise.functions.tiers import TIERS, risk_tier
 from churnwise.session import run_dir
 from churnwise.streaming.source import (batch_writer, latest_by_batch, read_batches, run_until_caught_up,
                                         score_stream, without_copies)
@@ -62,42 +58,10 @@ def live_score_table(spark: SparkSession, folder: str, out_dir: str | None = Non
     return latest_by_batch(read_batches(spark, changelog, LATEST_SCHEMA), ["customer_id", "model_version"])
 
 
-_TIER_STATE = "scored_at timestamp, event_id long, tier string"
-_TIER_OUT = "customer_id long, tier string, delta long"
-MOVES_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("tier", T.StringType()),
-                             T.StructField("delta", T.LongType())])
-
-
-def _tier_moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a customer's current score; emit -1 for the tier it leaves and +1 for the one it enters.
-
-    The chunks of one customer are scanned one at a time, keeping only the
-    newest row, so memory stays bounded however many rows a customer has.
-    """
-    best = None
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        top = chunk.sort_values(["scored_at", "event_id"]).iloc[-1]
-        candidate = (pd.Timestamp(top["scored_at"]), int(top["event_id"]), float(top["churn_probability"]))
-        if best is None or candidate[:2] > best[:2]:
-            best = candidate
-    if best is None:
-        return
-    old = None
-    if state.exists:
-        ts, eid, tier = state.get
-        old = (pd.Timestamp(ts), int(eid), tier)
-    if old is not None and best[:2] <= old[:2]:
-        return
-    p = best[2]
-    # NaN compares above every number, as in Spark SQL.
-    tier = "High" if math.isnan(p) or p > HIGH_CUT else "Medium" if p > MEDIUM_CUT else "Low" if p > LOW_CUT else "Minimal"
-    state.update((best[0].to_pydatetime(), best[1], tier))
-    rows = [(key[0], tier, 1)]
-    if old is not None:
-        rows.append((key[0], old[2], -1))
-    yield pd.DataFrame(rows, columns=["customer_id", "tier", "delta"])
+CURRENT_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("scored_at", T.TimestampType()),
+    T.StructField("event_id", T.LongType()), T.StructField("churn_probability", T.DoubleType()),
+])
 
 
 LIVE_TIER_COUNTS_SQL = """
@@ -114,27 +78,30 @@ def live_tier_counts(spark: SparkSession, folder: str, out_dir: str | None = Non
                      max_files_per_trigger: int = 1) -> DataFrame:
     """Customers per risk tier by each customer's most recent score, kept current as scores arrive.
 
-    A per-customer state holds the current score; every change of tier is
-    written as a pair of moves, and the counts are the sums of the moves.
-    Copies of an event cannot move a tier twice, so no deduplication is needed.
+    A keyed streaming aggregation keeps each customer's newest row by
+    (scored_at, event_id) over all model versions; every micro-batch writes
+    the customers whose current score changed, and the counts are taken
+    over the folded current table. A late, older score never replaces a
+    newer one, and copies of an event cannot change the result.
     """
     out_dir = out_dir or run_dir(spark, "live_tier_counts")
     events = score_stream(spark, folder, max_files_per_trigger).filter(
-        F.col("source").isin(*LIVE_SOURCES) & F.col("churn_probability").isNotNull()).select(
-        "customer_id", "scored_at", "event_id", "churn_probability")
-    moves = events.groupBy("customer_id").applyInPandasWithState(
-        _tier_moves, _TIER_OUT, _TIER_STATE, "append", GroupStateTimeout.NoTimeout)
-    path = os.path.join(out_dir, "moves")
-    run_until_caught_up(moves.writeStream.outputMode("append").foreachBatch(batch_writer(path)),
+        F.col("source").isin(*LIVE_SOURCES) & F.col("churn_probability").isNotNull())
+    current = events.groupBy("customer_id").agg(
+        F.max(F.struct("scored_at", "event_id", "churn_probability")).alias("m"))
+    updates = current.select("customer_id", "m.scored_at", "m.event_id", "m.churn_probability")
+    changelog = os.path.join(out_dir, "changelog")
+    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
                         os.path.join(out_dir, "_checkpoint"))
-    return tier_counts(read_batches(spark, path, MOVES_SCHEMA))
+    latest = latest_by_batch(read_batches(spark, changelog, CURRENT_SCHEMA), ["customer_id"])
+    return tier_counts(latest.select(risk_tier(F.col("churn_probability")).alias("tier")))
 
 
-def tier_counts(moves: DataFrame) -> DataFrame:
-    """Customers per tier from the tier moves, all four tiers present."""
-    spark = moves.sparkSession
+def tier_counts(tiered: DataFrame) -> DataFrame:
+    """Customers per tier from one row per customer with its tier, all four tiers present."""
+    spark = tiered.sparkSession
     tiers = spark.createDataFrame([(t,) for t in TIERS], "tier string")
-    totals = moves.groupBy("tier").agg(F.sum("delta").alias("customers"))
+    totals = tiered.groupBy("tier").agg(F.count("*").alias("customers"))
     return tiers.join(totals, "tier", "left").select(
         "tier", F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"))
 
