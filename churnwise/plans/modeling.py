@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -152,16 +153,17 @@ def compare_model_families(spark: SparkSession, folder: str, trees: int = TREES)
     ts = training_set(spark, folder)
     train = cleaned_training(spark, folder).clean
     logistic_data = model.logistic_frame(train, ts.plan)
-    results = []
-    for family, data, make in (
-        ("gradient_boosted_trees", ts.data, lambda: model.gbt(trees=trees)),
-        ("random_forest", ts.data, lambda: model.random_forest()),
-        ("logistic_regression", logistic_data, lambda: model.logistic_pipeline(ts.plan)),
-    ):
-        scored = oof_scores(spark, folder, trees) if family == "gradient_boosted_trees" else \
-            model.fit_folds(data, ts.folds, make, FOLDS)
-        per_fold = metrics.average_precision(scored, ["fold"])
-        results.append(per_fold.select(F.lit(family).alias("family"), "average_precision"))
+    families = {
+        "gradient_boosted_trees": lambda: oof_scores(spark, folder, trees),
+        "random_forest": lambda: model.fit_folds(ts.data, ts.folds, lambda: model.random_forest(), FOLDS),
+        "logistic_regression": lambda: model.fit_folds(logistic_data, ts.folds,
+                                                       lambda: model.logistic_pipeline(ts.plan), FOLDS),
+    }
+    # The families' fits are independent Spark jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        scored = {family: pool.submit(fit) for family, fit in families.items()}
+        results = [metrics.average_precision(scored[family].result(), ["fold"])
+                   .select(F.lit(family).alias("family"), "average_precision") for family in families]
     allf = results[0].unionByName(results[1]).unionByName(results[2])
     summary = allf.groupBy("family").agg(F.avg("average_precision").alias("fold_ap_mean"),
                                          F.stddev_pop("average_precision").alias("fold_ap_std"))
@@ -179,7 +181,12 @@ def churn_model_run(spark: SparkSession, folder: str, out_path: str | None = Non
     written to ``out_path`` (default: a new folder under the shared folder);
     nothing is written when validation fails.
     """
-    oof = oof_scores(spark, folder)
+    training_set(spark, folder)
+    # The final fit does not depend on the out-of-fold scores, so it runs alongside the fold fits.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        refit = pool.submit(final_model, spark, folder)
+        oof = oof_scores(spark, folder)
+        refit.result()
     best = thresholds.best_threshold(thresholds.threshold_sweep(oof, [], fn_cost=fn_cost, fp_cost=fp_cost), [])
     threshold = best.select("threshold").first()["threshold"]
     scored = score_customers(spark, folder)
