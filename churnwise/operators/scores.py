@@ -183,8 +183,13 @@ def approx_score_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def approx_daily_scored_customers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact events and approximately distinct customers per UTC date of scored_at (HyperLogLog++)."""
+    """Exact events and approximately distinct customers per UTC date of scored_at (HyperLogLog++).
+
+    Copies of an event are dropped first, keyed on event_id, so each day
+    carries a single sketch; counting distinct events in the same aggregate
+    would give every event its own sketch buffer.
+    """
     rows = events.select("event_id", "customer_id", utc_date(F.col("scored_at")).alias("score_date"))
-    return rows.groupBy("score_date").agg(
-        F.count_distinct("event_id").alias("events"),
+    return rows.dropDuplicates(["event_id"]).groupBy("score_date").agg(
+        F.count("*").alias("events"),
         F.approx_count_distinct("customer_id", rsd).alias("customers"))
