@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.grid import cost_expr, f1_expr
@@ -150,3 +150,32 @@ def cv_summary(folds: DataFrame, version_col: str = "model_version") -> DataFram
     ap = F.col("average_precision")
     return folds.groupBy(version_col).agg(
         F.count(ap).alias("folds"), F.avg(ap).alias("ap_mean"), F.stddev_pop(ap).alias("ap_std"))
+
+
+def lift_by_decile(df: DataFrame, group_cols: Sequence[str] = ("model_version",), key: str = "customer_id",
+                   label: str = "label", score: str = "score", parts: int = 10) -> DataFrame:
+    """Gains and lift per score decile: decile 1 holds the highest-scored tenth of each group.
+
+    Rows are ranked by (score, key) from the top with the bucketed running
+    count, so every row has an exact position p of n and falls in decile
+    ((p - 1) * parts) div n + 1; deciles differ in size by at most one. Per
+    decile: customers, churners, lowest and mean score, churn rate, the
+    share of all churners caught down to this decile, and lift (the
+    decile's churn rate over the group's).
+    """
+    group_cols = list(group_cols)
+    ranked = running_totals(df.select(*group_cols, key, label, score, F.lit(1).alias("__one")), group_cols,
+                            [score, key], ["__one"], descending=True, bucket_col=score)
+    decile = (F.expr(f"((cum___one - 1) * {int(parts)}) div tot___one") + 1).cast("int")
+    per = ranked.groupBy(*group_cols, decile.alias("decile")).agg(
+        F.count("*").alias("customers"), F.count_if(F.col(label) == 1).alias("churners"),
+        F.min(score).alias("min_score"), F.avg(score).alias("mean_score"))
+    whole = Window.partitionBy(*group_cols)
+    down = whole.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total_churners = F.sum("churners").over(whole)
+    rate = _ratio(F.col("churners"), F.col("customers"))
+    base = _ratio(total_churners, F.sum("customers").over(whole))
+    return per.select(
+        *group_cols, "decile", "customers", "churners", "min_score", "mean_score", rate.alias("churn_rate"),
+        _ratio(F.sum("churners").over(down), total_churners).alias("cum_churner_share"),
+        F.when(base == 0, F.lit(None).cast("double")).otherwise(rate / base).alias("lift"))

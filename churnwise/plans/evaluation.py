@@ -285,3 +285,32 @@ def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     order = Window.orderBy(F.col("ap_mean").desc_nulls_last(), F.col("model_version"))
     return joined.select("model_version", "ap_mean", "ap_std", "pooled_ap", "roc_auc", "best_cost",
                          F.row_number().over(order).cast("int").alias("rank"))
+
+
+LIFT_BY_DECILE_SQL = f"""WITH {BACKTEST_CTE},
+ranked AS (
+  SELECT model_version, label, score,
+         row_number() OVER (PARTITION BY model_version ORDER BY score DESC, customer_id DESC) AS pos,
+         count(*) OVER (PARTITION BY model_version) AS n FROM backtest_scores),
+per AS (
+  SELECT model_version, CAST(((pos - 1) * 10) // n + 1 AS INTEGER) AS decile, count(*) AS customers,
+         count(*) FILTER (WHERE label = 1) AS churners, min(score) AS min_score, avg(score) AS mean_score
+  FROM ranked GROUP BY ALL),
+tot AS (SELECT model_version, sum(churners) AS p, sum(customers) AS n FROM per GROUP BY model_version)
+SELECT per.model_version, decile, customers, churners, min_score, mean_score,
+       churners * 1.0 / customers AS churn_rate,
+       CASE WHEN tot.p = 0 THEN NULL ELSE sum(churners) OVER (PARTITION BY per.model_version ORDER BY decile
+                                                             ROWS UNBOUNDED PRECEDING) * 1.0 / tot.p END
+         AS cum_churner_share,
+       CASE WHEN tot.p = 0 THEN NULL ELSE (churners * 1.0 / customers) / (tot.p * 1.0 / tot.n) END AS lift
+FROM per JOIN tot ON per.model_version = tot.model_version"""
+
+
+def lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative gains and lift of backtest scores by score decile, per model version.
+
+    Tells a retention team how many of the highest-scored customers it must
+    contact to reach a given share of the churners, and how much better than
+    random each tenth of the ranking is.
+    """
+    return metrics.lift_by_decile(load_backtest(spark, folder), VERSION)

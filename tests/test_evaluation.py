@@ -20,6 +20,7 @@ CASES = [
     (ev.cost_curve, ev.COST_CURVE_SQL),
     (ev.compare_thresholds, ev.COMPARE_THRESHOLDS_SQL),
     (ev.compare_model_versions, ev.COMPARE_MODEL_VERSIONS_SQL),
+    (ev.lift_by_decile, ev.LIFT_BY_DECILE_SQL),
 ]
 
 
