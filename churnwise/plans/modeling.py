@@ -92,7 +92,7 @@ def oof_scores(spark: SparkSession, folder: str, trees: int = TREES, seed: int =
     """customer_id, fold, label, score: each labelled customer scored by the model that did not see it."""
     def make():
         ts = training_set(spark, folder)
-        return model.fit_folds(ts.data, ts.folds, lambda: model.gbt(trees=trees, seed=seed), FOLDS).checkpoint()
+        return model.fit_folds(ts.data, ts.folds, lambda: model.gbt(trees=trees, seed=seed), FOLDS)
     return _remember(spark, folder, f"oof:{trees}:{seed}", make)
 
 
