@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import metrics, thresholds
 from churnwise.operators.scores import backtest_scores as _backtest_scores
+from churnwise.session import shared_dir
 from churnwise.sources.customers import CLEAN_TRAINING_CTE, cleaned_training
 from churnwise.sources.tables import read_table
 
@@ -25,6 +26,17 @@ def load_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return _backtest_scores(read_table(spark, folder, "score_events"), cleaned_training(spark, folder).clean)
 
 
+def shared_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest frame written once to the shared checkpoint folder, for jobs that read it many times.
+
+    Without it, every curve, sweep and area of a report would repeat the scan
+    and cleaning of the wide customer table; the checkpoint holds five
+    narrow columns and also cuts the lineage.
+    """
+    shared_dir(spark)
+    return load_backtest(spark, folder).checkpoint()
+
+
 BACKTEST_CTE = CLEAN_TRAINING_CTE + """,
 backtest_latest AS (
   SELECT *, row_number() OVER (PARTITION BY model_version, customer_id
@@ -272,10 +284,10 @@ JOIN best b ON p.model_version = b.model_version"""
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Rank model versions by cross-validated average precision, with pooled AP, ROC area and best cost.
 
-    The four inputs share one backtest plan, which Spark computes once and
-    reuses; the ranking is a window over one row per model version.
+    The four inputs read one checkpointed backtest frame; the ranking is a
+    window over one row per model version.
     """
-    bt = load_backtest(spark, folder)
+    bt = shared_backtest(spark, folder)
     cv = metrics.cv_summary(metrics.fold_metrics(bt))
     pooled = metrics.average_precision(bt, VERSION).select("model_version", F.col("average_precision").alias("pooled_ap"))
     auc = metrics.roc_auc(bt, VERSION).select("model_version", "roc_auc")
