@@ -35,7 +35,7 @@ def running_totals(
     sum_cols: Sequence[str],
     descending: bool = True,
     lead_cols: Sequence[str] = (),
-    buckets: int = 128,
+    buckets: int | None = None,
     bucket_col: str | None = None,
 ) -> DataFrame:
     """Add inclusive running sums, group totals and next-row values.
@@ -50,8 +50,10 @@ def running_totals(
     ``order_col`` may be several columns, compared in turn. The buckets are cut
     on ``bucket_col`` (default: the first ordering column), which must be
     numeric and never decrease along the order, such as a byte prefix of a
-    string (see :func:`order_prefix`).
+    string (see :func:`order_prefix`). There are as many buckets as shuffle
+    partitions, and 128 at least, unless ``buckets`` says otherwise.
     """
+    buckets = buckets or max(128, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     group_cols = list(group_cols)
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     bucket_col = bucket_col or order_cols[0]

@@ -77,9 +77,10 @@ def last_batch_run(events: DataFrame, keep_failed: bool = False) -> DataFrame:
     """
     batch = events.filter(F.col("source") == "batch").select(
         "customer_id", "scored_at", "event_id", "churn_prediction", "churn_probability", "model_version")
-    batch = batch.withColumn("__date", utc_date(F.col("scored_at")))
-    last_date = batch.select(F.max("__date")).scalar()
-    run = batch.filter(F.col("__date") == last_date)
+    # No batch row is later than the last date, so its start alone bounds the run, and the scan can prune by it.
+    day = F.lit(86_400_000_000)
+    start = F.timestamp_micros(F.floor(F.unix_micros(F.max("scored_at")) / day) * day)
+    run = batch.filter(F.col("scored_at") >= batch.select(start).scalar())
     if not keep_failed:
         run = usable(run)
     return latest_rows(run, ["customer_id"], ["churn_prediction", "churn_probability", "model_version"])

@@ -2,7 +2,8 @@
 
 Fits are the expensive part, so within one Spark application the prepared
 training set, the out-of-fold scores and the final model of a folder are
-kept and reused by the jobs that need them. Reused frames are checkpointed
+kept and reused by the jobs that need them, until the folder's training table
+changes. Reused frames are checkpointed
 into the shared folder, which cuts their lineage and survives the loss of
 executors.
 """
@@ -26,6 +27,7 @@ from churnwise.plans.predictions import export_predictions
 from churnwise.session import run_dir, shared_dir
 from churnwise.sources.customers import cleaned_scoring, cleaned_training
 from churnwise.sources.sinks import read_predictions_csv
+from churnwise.sources.tables import table_version
 
 TREES = 100
 SEED = 42
@@ -43,19 +45,17 @@ _memo: dict = {}
 _lock = threading.Lock()
 
 
-def _key(spark: SparkSession, folder: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), what)
-
-
 def _remember(spark: SparkSession, folder: str, what: str, make):
-    key = _key(spark, folder, what)
+    """What ``make`` returned for the training table as it is stored now."""
+    key = (spark.sparkContext.applicationId, folder, what)
+    version = table_version(spark, folder, "churn_training")
     with _lock:
-        if key in _memo:
-            return _memo[key]
+        if key in _memo and _memo[key][0] == version:
+            return _memo[key][1]
     value = make()
     with _lock:
-        _memo.setdefault(key, value)
-        return _memo[key]
+        _memo[key] = (version, value)
+    return value
 
 
 def training_set(spark: SparkSession, folder: str, k: int = FOLDS, seed: int = SEED) -> TrainingSet:

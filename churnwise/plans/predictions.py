@@ -20,7 +20,7 @@ from churnwise.plans.preparation import class_distribution
 from churnwise.session import run_dir
 from churnwise.sources.customers import CLEAN_SCORING_CTE, cleaned_scoring
 from churnwise.sources.sinks import read_predictions_csv, write_csv, write_json_records
-from churnwise.sources.tables import read_table
+from churnwise.sources.tables import read_table, stored_table
 
 
 def load_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,8 +214,8 @@ def summary_frame(spark: SparkSession, train: DataFrame, test: DataFrame, preds:
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Key figures of the retention dashboard: table sizes, churn rates, predicted classes, nulls."""
-    return summary_frame(spark, read_table(spark, folder, "churn_training"),
-                         read_table(spark, folder, "churn_scoring"), load_predictions(spark, folder))
+    return summary_frame(spark, stored_table(spark, folder, "churn_training"),
+                         stored_table(spark, folder, "churn_scoring"), load_predictions(spark, folder))
 
 
 def live_version(spark: SparkSession, folder: str):

@@ -16,7 +16,7 @@ from churnwise.operators import encoding, folds, metrics, profiling
 from churnwise.session import run_dir
 from churnwise.sources.customers import CLEAN_SCORING_CTE, CLEAN_TRAINING_CTE, cleaned_scoring, cleaned_training
 from churnwise.sources.schemas import CATEGORY_COLUMNS, CHURN_SCORING, CHURN_TRAINING, ID_COLUMN, LABEL_COLUMN
-from churnwise.sources.tables import read_table
+from churnwise.sources.tables import read_table, stored_table
 
 _FEATURES = [f.name for f in CHURN_TRAINING.fields if f.name not in (ID_COLUMN, LABEL_COLUMN)]
 
@@ -61,8 +61,8 @@ SELECT 'churn_scoring', count(*), CAST({len(CHURN_SCORING.fields)} AS INTEGER),
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns and features of the training and scoring tables as stored."""
-    return profiling.table_shape(read_table(spark, folder, "churn_training"), "churn_training").unionByName(
-        profiling.table_shape(read_table(spark, folder, "churn_scoring"), "churn_scoring"))
+    return profiling.table_shape(stored_table(spark, folder, "churn_training"), "churn_training").unionByName(
+        profiling.table_shape(stored_table(spark, folder, "churn_scoring"), "churn_scoring"))
 
 
 COLUMN_ROLES_SQL = """
@@ -76,7 +76,7 @@ FROM information_schema.columns WHERE table_name = 'churn_training'"""
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Identifier, label and features of the training table, with the categorical features marked."""
-    return profiling.column_roles(spark, read_table(spark, folder, "churn_training").schema)
+    return profiling.column_roles(spark, stored_table(spark, folder, "churn_training").schema)
 
 
 CONSTANT_COLUMNS_SQL = f"WITH {CLEAN_TRAINING_CTE}\n" + "\nUNION ALL\n".join(

@@ -6,18 +6,18 @@ normalises the missing values, keeps one copy of identical rows, and
 quarantines every customer whose rows still disagree, or whose label is not
 0 or 1, so that each remaining customer has exactly one row.
 
-The whole job is one aggregation keyed by the customer: the least and the
-greatest row of each customer (rows compare field by field, nulls equal) are
-combined map-side before the shuffle, so a customer holding a large share of
-the rows costs no more than any other. The customer is clean when both are
-the same row.
+Rows are counted by customer first, which shuffles the keys alone. Only the few
+customers with several rows are compared in full: their least and greatest row
+(field by field, nulls equal) are combined map-side before the shuffle, and the
+customer is clean when both are the same row. All others pass through without
+a shuffle, with just the columns that a job needs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.missing import normalise_missing
@@ -43,16 +43,23 @@ def clean_customers(df: DataFrame, key: str = ID_COLUMN, label: str | None = Non
     """Normalise missing values, collapse identical rows and quarantine conflicting keys."""
     norm = normalise_missing(df)
     cols = norm.columns
+    counts = norm.groupBy(F.col(key).alias("__key")).agg(F.count("*").alias("__n"))
+    repeated = counts.filter((F.col("__n") > 1) | F.col("__key").isNull()).select("__key")
+    is_repeated = F.col(key).eqNullSafe(F.col("__key"))
+    single, several = (norm.join(repeated, is_repeated, how) for how in ("left_anti", "left_semi"))
+
     row = F.struct(*[F.col(c) for c in cols])
-    agg = norm.groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    agg = several.groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     same = F.col("lo").eqNullSafe(F.col("hi"))
-    if label is not None:
-        label_ok = F.coalesce(F.col(f"lo.{label}").isin(0, 1), F.lit(False))
-    else:
-        label_ok = F.lit(True)
-    clean = agg.filter(same & label_ok).select([F.col(f"lo.{c}").alias(c) for c in cols])
+
+    def label_ok(prefix: str = "") -> Column:
+        return F.lit(True) if label is None else F.coalesce(F.col(f"{prefix}{label}").isin(0, 1), F.lit(False))
+
+    clean = single.filter(label_ok()).unionAll(
+        agg.filter(same & label_ok("lo.")).select([F.col(f"lo.{c}").alias(c) for c in cols]))
     reason = F.when(~same, F.lit("conflicting_rows")).otherwise(F.lit("bad_label"))
-    quarantined = agg.filter(~(same & label_ok)).select(F.col(key), reason.alias("reason"))
+    quarantined = single.filter(~label_ok()).select(key, F.lit("bad_label").alias("reason")).unionAll(
+        agg.filter(~(same & label_ok("lo."))).select(F.col(key), reason.alias("reason")))
     return Cleaned(clean=clean, quarantined=quarantined, normalised=norm)
 
 

@@ -31,6 +31,21 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``<folder>/<name>.parquet`` with the columns and types that it is stored with."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """A value that changes whenever a file of the table is added, removed or written again.
+
+    It comes from the files' names, sizes and modification times; their content is not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(folder, name))
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    return tuple(files.agg(F.count("*"), F.sum("file")).first())
+
+
 _cached: dict[tuple[str, str], DataFrame] = {}
 _cache_lock = threading.Lock()
 

@@ -3,7 +3,7 @@
 A keyed streaming aggregation keeps, per customer, the earliest batch or
 online row above 0.5 by (scored_at, event_id). Every micro-batch writes the
 customers whose earliest row is new or moved earlier (a late arrival) to the
-alert sink exactly once, marking whether the customer was alerted before, so
+alert sink exactly once and leaves out those whose earliest row it delivered before, marking whether the customer was alerted before, so
 retention teams are alerted once and late corrections are kept. The final
 alert table is each customer's earliest such row, whatever the arrival order.
 """
@@ -34,7 +34,7 @@ SELECT customer_id, event_id, model_version, scored_at, churn_probability FROM (
 
 
 def high_risk_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Each customer's earliest batch or online score above 0.5, delivered once as an alert."""
     out_dir = out_dir or run_dir(spark, "high_risk_alert_stream")
     sink = os.path.join(out_dir, "alerts")
@@ -46,10 +46,11 @@ def high_risk_alert_stream(spark: SparkSession, folder: str, out_dir: str | None
     updates = earliest.select("customer_id", "m.event_id", "m.model_version", "m.scored_at", "m.churn_probability")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, sink, ALERT_SCHEMA).filter(F.col("batch_id") < batch_id) \
-            .select("customer_id").distinct()
-        marked = batch.join(earlier.withColumn("__seen", F.lit(True)), "customer_id", "left") \
-            .withColumn("first_alert", F.col("__seen").isNull()).drop("__seen")
+        delivered = read_batches(spark, sink, ALERT_SCHEMA).filter(F.col("batch_id") < batch_id)
+        last = delivered.groupBy("customer_id").agg(F.max_by("event_id", "batch_id").alias("__event"))
+        marked = batch.join(last, "customer_id", "left") \
+            .filter(~F.col("__event").eqNullSafe(F.col("event_id"))) \
+            .withColumn("first_alert", F.col("__event").isNull()).drop("__event")
         marked.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(deliver),

@@ -32,7 +32,7 @@ SELECT DISTINCT * FROM score_events
 WHERE event_id NOT IN (SELECT event_id FROM quarantine WHERE reason IS NOT NULL)"""
 
 
-def start_ingest(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int = 1) -> None:
+def start_ingest(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream from its checkpoint in ``out_dir`` until it has caught up."""
     registry = read_table(spark, folder, "model_runs").select("model_version").persist()
     customers = known_customers(spark, folder).distinct().persist()
@@ -62,7 +62,7 @@ def clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def score_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the score log as a stream and return the clean table: each valid event exactly once.
 
     ``out_dir`` holds the checkpoint and both tables; running again with the

@@ -42,7 +42,7 @@ FROM ranked r JOIN n ON r.customer_id = n.customer_id AND r.model_version = n.mo
 
 
 def live_score_table(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest batch or online score of each customer per model version, upserted as events stream in."""
     out_dir = out_dir or run_dir(spark, "live_score_table")
     events = without_copies(score_stream(spark, folder, max_files_per_trigger))
@@ -75,7 +75,7 @@ SELECT t.tier, count(x.tier) AS customers FROM tiers t LEFT JOIN tiered x ON t.t
 
 
 def live_tier_counts(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Customers per risk tier by each customer's most recent score, kept current as scores arrive.
 
     A keyed streaming aggregation keeps each customer's newest row by
@@ -122,7 +122,7 @@ FROM d GROUP BY ALL"""
 
 
 def hourly_score_volume(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly events, failures and mean probability per model version, by event time.
 
     Windows are updated in place as late events arrive (update mode), so the

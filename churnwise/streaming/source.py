@@ -30,11 +30,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def score_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+def score_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                  table: str = "score_events") -> DataFrame:
-    """The score log as a stream; ``<folder>/<table>.parquet`` may be a folder of files or one file."""
+    """The score log as a stream; ``<folder>/<table>.parquet`` may be a folder of files or one file.
+
+    Without ``max_files_per_trigger`` a micro-batch takes all files that have arrived.
+    """
     path = os.path.join(folder, f"{table}.parquet")
-    reader = spark.readStream.schema(SCORE_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCORE_EVENTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

@@ -1,7 +1,7 @@
 import pytest
 
 from churnwise.plans import evaluation as ev
-from conftest import assert_same, data_dir, duck
+from comparing import assert_same, data_dir, duck
 
 CASES = [
     (ev.backtest_scores, ev.BACKTEST_SCORES_SQL),

@@ -8,7 +8,7 @@ from churnwise.operators import metrics, model, thresholds
 from churnwise.plans import modeling
 from churnwise.plans import preparation as prep
 from churnwise.sources.customers import cleaned_scoring, cleaned_training
-from conftest import data_dir
+from comparing import data_dir
 
 SCALES = ["sf0.001", "odd"]
 
@@ -140,3 +140,14 @@ def test_feature_matrix_keeps_missingness_without_imputing(spark):
         got = matrix.filter("dataset = 'training'").select(
             "customer_id", F.col("features")[lo].alias("lo"), F.col("features")[hi].alias("hi")).collect()
         assert {r.customer_id for r in got if r.lo == model.LOW_SENTINEL and r.hi == model.HIGH_SENTINEL} == missing
+
+
+def test_model_results_follow_the_stored_table(spark, tmp_path):
+    """A training table written anew within one session gives new model input."""
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    table = spark.read.parquet(f"{source}/churn_training.parquet")
+    table.write.parquet(f"{folder}/churn_training.parquet")
+    before = modeling.training_set(spark, folder).data.count()
+    table.filter("customer_id % 2 = 0").write.mode("overwrite").parquet(f"{folder}/churn_training.parquet")
+    expected = cleaned_training(spark, folder).clean.count()
+    assert modeling.training_set(spark, folder).data.count() == expected < before

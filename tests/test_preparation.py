@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import folds
 from churnwise.plans import preparation as prep
-from conftest import assert_same, data_dir, duck
+from comparing import assert_same, data_dir, duck
 
 CASES = [
     (prep.clean_training_customers, prep.CLEAN_TRAINING_CUSTOMERS_SQL),

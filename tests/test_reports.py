@@ -5,7 +5,7 @@ import pytest
 from churnwise.plans import actions as act
 from churnwise.plans import predictions as pr
 from churnwise.plans import score_log as sl
-from conftest import assert_same, data_dir, duck
+from comparing import assert_same, data_dir, duck
 
 CASES = [
     (sl.latest_customer_scores, sl.LATEST_CUSTOMER_SCORES_SQL),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnwise.sources.tables import read_table
 from churnwise.streaming import alerts, ingest, live
-from conftest import assert_same, data_dir, duck
+from comparing import assert_same, data_dir, duck
 
 CASES = [
     (ingest.score_log_ingest, ingest.SCORE_LOG_INGEST_SQL),
@@ -47,3 +47,19 @@ def test_stream_restart_gives_same_result(spark, tmp_path, split_log, job, sql):
     again = job(spark, folder, out_dir=out, max_files_per_trigger=2)
     assert_same(again, duck(src), sql)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_alerts_are_delivered_once_as_files_arrive(spark, tmp_path, split_log):
+    """Files added between runs bring new alerts and corrections, and none that was delivered before."""
+    folder, src = split_log
+    live_folder, out = tmp_path / "tables", str(tmp_path / "out")
+    log = live_folder / "score_events.parquet"
+    log.mkdir(parents=True)
+    for step in range(3):
+        for part in (2 * step, 2 * step + 1):
+            os.symlink(os.path.join(folder, "score_events.parquet", f"part={part}"), log / f"part={part}")
+        final = alerts.high_risk_alert_stream(spark, str(live_folder), out_dir=out, max_files_per_trigger=1)
+    delivered = spark.read.parquet(os.path.join(out, "alerts"))
+    assert delivered.count() == delivered.select("customer_id", "event_id").distinct().count()
+    assert delivered.filter("first_alert").count() == final.count()
+    assert_same(final, duck(src), alerts.HIGH_RISK_ALERT_STREAM_SQL)
