@@ -9,7 +9,7 @@ Next to each job is a DuckDB statement that states the same result naively
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.operators import metrics, thresholds
@@ -21,12 +21,18 @@ from churnwise.sources.tables import read_table
 VERSION = ["model_version"]
 
 
-def load_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest usable out-of-fold score per (model_version, customer_id) with the customer's label."""
-    return _backtest_scores(read_table(spark, folder, "score_events"), cleaned_training(spark, folder).clean)
+def load_backtest(spark: SparkSession, folder: str, version: Column | None = None) -> DataFrame:
+    """Latest usable out-of-fold score per (model_version, customer_id) with the customer's label.
+
+    With ``version``, only that model version's events are read.
+    """
+    events = read_table(spark, folder, "score_events")
+    if version is not None:
+        events = events.filter(F.col("model_version") == version)
+    return _backtest_scores(events, cleaned_training(spark, folder).clean)
 
 
-def shared_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def shared_backtest(spark: SparkSession, folder: str, version: Column | None = None) -> DataFrame:
     """The backtest frame written once to the shared checkpoint folder, for jobs that read it many times.
 
     Without it, every curve, sweep and area of a report would repeat the scan
@@ -34,7 +40,7 @@ def shared_backtest(spark: SparkSession, folder: str) -> DataFrame:
     narrow columns and also cuts the lineage.
     """
     shared_dir(spark)
-    return load_backtest(spark, folder).checkpoint()
+    return load_backtest(spark, folder, version).checkpoint()
 
 
 BACKTEST_CTE = CLEAN_TRAINING_CTE + """,

@@ -179,8 +179,13 @@ def churn_model_run(spark: SparkSession, folder: str, out_path: str | None = Non
     out-of-fold scores (lowest on ties). Predictions are validated against
     the cleaned scoring customers (row count, no nulls) before the CSV is
     written to ``out_path`` (default: a new folder under the shared folder);
-    nothing is written when validation fails.
+    no prediction is written when validation fails. Rows of customers left out
+    for conflicting rows or a bad label go to ``<out_path>-quarantine``, one
+    folder for each table.
     """
+    path = out_path or os.path.join(run_dir(spark, "churn_model_run"), "predictions")
+    for table, cleaned in (("training", cleaned_training(spark, folder)), ("scoring", cleaned_scoring(spark, folder))):
+        cleaned.quarantined_rows().write.mode("overwrite").parquet(f"{path}-quarantine/{table}")
     training_set(spark, folder)
     # The final fit does not depend on the out-of-fold scores, so it runs alongside the fold fits.
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -194,6 +199,5 @@ def churn_model_run(spark: SparkSession, folder: str, out_path: str | None = Non
         "customer_id", (F.col("churn_probability") >= F.lit(threshold)).cast("int").alias("churn_prediction"),
         "churn_probability").checkpoint()
     expected = cleaned_scoring(spark, folder).clean.count()
-    path = out_path or os.path.join(run_dir(spark, "churn_model_run"), "predictions")
     export_predictions(predictions, path, expected_rows=expected)
     return read_predictions_csv(spark, path)

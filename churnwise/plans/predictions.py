@@ -121,7 +121,7 @@ def validate_predictions(spark: SparkSession, folder: str) -> DataFrame:
 PREDICTION_DISTRIBUTION_SQL = f"""WITH {PREDICTIONS_CTE}
 SELECT churn_prediction AS class, CASE churn_prediction WHEN 0 THEN 'Active' WHEN 1 THEN 'Churned' END AS class_name,
        count(*) AS customers, 100.0 * count(*) / (SELECT count(*) FROM predictions) AS pct
-FROM predictions GROUP BY churn_prediction"""
+FROM predictions WHERE churn_prediction IS NOT NULL GROUP BY churn_prediction"""
 
 
 def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +231,7 @@ def formatted_summary(spark: SparkSession, folder: str) -> DataFrame:
     """
     version = live_version(spark, folder)
     summary = dashboard_summary(spark, folder).withColumn("model_version", version)
-    bt = shared_backtest(spark, folder).filter(F.col("model_version") == version)
+    bt = shared_backtest(spark, folder, version)
     cv = metrics.cv_summary(metrics.fold_metrics(bt)).select("model_version", "ap_mean")
     compared = thresholds.compare_thresholds(thresholds.threshold_sweep(bt))
     drivers = reports.label_drivers(reports.top_drivers(read_table(spark, folder, "model_runs"), version),
@@ -310,7 +310,7 @@ def dashboard_charts(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("top_drivers").alias("chart"), F.col("rank").alias("position"), F.col("display_name").alias("label"),
         F.col("importance").alias("value"))
     version = live_version(spark, folder)
-    bt = shared_backtest(spark, folder).filter(F.col("model_version") == version)
+    bt = shared_backtest(spark, folder, version)
     compared = thresholds.compare_thresholds(thresholds.threshold_sweep(bt))
     costs = compared.select(F.explode(F.array(
         F.struct(F.lit(0).alias("position"), F.lit("Default (0.5)").alias("label"),
@@ -334,7 +334,7 @@ def evaluation_report(spark: SparkSession, folder: str, version: str | None = No
     to the live one.
     """
     chosen = F.lit(version) if version else live_version(spark, folder)
-    bt = shared_backtest(spark, folder).filter(F.col("model_version") == chosen)
+    bt = shared_backtest(spark, folder, chosen)
     labels = class_distribution(bt, "label").select(
         F.lit("class_counts").alias("section"), F.col("class").alias("point"), F.col("class_name").alias("label"),
         F.lit(None).cast("double").alias("x"), F.col("customers").cast("double").alias("y"))

@@ -201,11 +201,14 @@ def churn_base_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_distribution(df: DataFrame, col: str) -> DataFrame:
-    """Count and percentage per 0/1 class, named Active and Churned, keyed by class."""
+    """Count and percentage per 0/1 class, named Active and Churned, keyed by class.
+
+    Rows without a class count towards the whole but have no row of their own.
+    """
     total = df.select(F.count("*")).scalar()
     counts = df.groupBy(F.col(col).cast("int").alias("class")).agg(F.count("*").alias("customers"))
     name = F.when(F.col("class") == 0, "Active").when(F.col("class") == 1, "Churned")
-    return counts.select("class", name.alias("class_name"), "customers",
+    return counts.filter(F.col("class").isNotNull()).select("class", name.alias("class_name"), "customers",
                          (F.lit(100.0) * F.col("customers") / total).alias("pct"))
 
 
