@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 _GROUP = "__group"
 
+#: Parts that a group's rows are dealt into when they meet the group's cuts.
+_SPREAD = 256
+
 
 def _bucket_of(order_col: str, cuts: str) -> Column:
     # Number of cuts strictly below the value: 0..len(cuts). Equal values share a bucket.
@@ -67,7 +70,11 @@ def running_totals(
         F.percentile_approx(bucket_col, probs, 20 * buckets).alias("__cuts"))
     raw_bucket = _bucket_of(bucket_col, "__cuts")
     bucket = (F.lit(buckets - 1) - raw_bucket) if descending else raw_bucket
-    placed = df.join(cuts, keys, "inner").withColumn("__bucket", bucket).drop("__cuts")
+    # Each group's cuts are repeated for every part, so a group with most of the rows still meets them in many tasks.
+    cuts = cuts.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    part = F.pmod(F.xxhash64(*order_cols), F.lit(_SPREAD)).cast("int")
+    placed = (df.withColumn("__part", part).join(cuts, [*keys, "__part"], "inner")
+              .withColumn("__bucket", bucket).drop("__cuts", "__part"))
 
     # Totals of each bucket, and the first row of each bucket in traversal order.
     first_of = F.max_by if descending else F.min_by

@@ -27,7 +27,7 @@ from churnwise.plans.predictions import export_predictions
 from churnwise.session import run_dir, shared_dir
 from churnwise.sources.customers import cleaned_scoring, cleaned_training
 from churnwise.sources.sinks import read_predictions_csv
-from churnwise.sources.tables import table_version
+from churnwise.sources.tables import import_csv_tables, table_version
 
 TREES = 100
 SEED = 42
@@ -201,3 +201,13 @@ def churn_model_run(spark: SparkSession, folder: str, out_path: str | None = Non
     expected = cleaned_scoring(spark, folder).clean.count()
     export_predictions(predictions, path, expected_rows=expected)
     return read_predictions_csv(spark, path)
+
+
+def churn_model_run_from_csv(spark: SparkSession, csv_folder: str, out_path: str | None = None) -> DataFrame:
+    """The end-to-end run from ``churn_training.csv`` and ``churn_scoring.csv``, both with a header.
+
+    They are stored as Parquet under the shared folder first, as the run reads them several times.
+    """
+    folder = run_dir(spark, "csv_tables")
+    import_csv_tables(spark, csv_folder, folder, ["churn_training", "churn_scoring"])
+    return churn_model_run(spark, folder, out_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ def release_tables(spark: SparkSession) -> int:
     return len(keys)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV, treating the usual missing markers as NULL.
 
     CSV readers accept one null token only, so every field is read as text,
@@ -82,8 +83,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     value becomes NULL instead of failing the job. Without a schema, each
     column takes the narrowest of bigint, double, boolean and string that
     holds all of its non-null values, found in one aggregate pass.
+
+    Large files are read by many tasks at once. ``multi_line`` allows quoted
+    values with line breaks, at the price of one task for each file.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("inferSchema", False).csv(path))
     text = raw.select([null_if_marker(F.col(c)).alias(c) for c in raw.columns])
     if schema is None:
@@ -95,6 +99,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     ])
 
 
+def import_csv_tables(spark: SparkSession, csv_folder: str, folder: str, names: Sequence[str], multi_line: bool = False) -> None:
+    """Store ``<csv_folder>/<name>.csv`` of each name as a table in ``folder``, which every job can then read."""
+    for name in names:
+        source = os.path.join(csv_folder, f"{name}.csv")
+        read_csv_table(spark, source, SCHEMAS.get(name), multi_line).write.parquet(table_path(folder, name))
+
+
 _CANDIDATES = (("bigint", T.LongType()), ("double", T.DoubleType()), ("boolean", T.BooleanType()))
 
 

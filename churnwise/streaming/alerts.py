@@ -3,8 +3,9 @@
 A keyed streaming aggregation keeps, per customer, the earliest batch or
 online row above 0.5 by (scored_at, event_id). Every micro-batch writes the
 customers whose earliest row is new or moved earlier (a late arrival) to the
-alert sink exactly once and leaves out those whose earliest row it delivered before, marking whether the customer was alerted before, so
-retention teams are alerted once and late corrections are kept. The final
+alert sink exactly once. It leaves out those whose earliest row was delivered
+before, and marks whether the customer was alerted before, so retention teams
+are alerted once and late corrections are kept. The final
 alert table is each customer's earliest such row, whatever the arrival order.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions.tiers import HIGH_CUT
 from churnwise.session import run_dir
-from churnwise.streaming.source import read_batches, run_until_caught_up, score_stream
+from churnwise.streaming.source import current_rows, run_until_caught_up, score_stream, upserted
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("event_id", T.LongType()),
@@ -37,7 +38,7 @@ def high_risk_alert_stream(spark: SparkSession, folder: str, out_dir: str | None
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each customer's earliest batch or online score above 0.5, delivered once as an alert."""
     out_dir = out_dir or run_dir(spark, "high_risk_alert_stream")
-    sink = os.path.join(out_dir, "alerts")
+    sink, latest = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "current")
     p = F.col("churn_probability")
     high = score_stream(spark, folder, max_files_per_trigger).filter(
         F.col("source").isin("batch", "online") & (p > F.lit(HIGH_CUT)) & ~F.isnan(p))
@@ -46,8 +47,8 @@ def high_risk_alert_stream(spark: SparkSession, folder: str, out_dir: str | None
     updates = earliest.select("customer_id", "m.event_id", "m.model_version", "m.scored_at", "m.churn_probability")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        delivered = read_batches(spark, sink, ALERT_SCHEMA).filter(F.col("batch_id") < batch_id)
-        last = delivered.groupBy("customer_id").agg(F.max_by("event_id", "batch_id").alias("__event"))
+        last = current_rows(spark, sink, latest, ALERT_SCHEMA, ["customer_id"], before=batch_id).select(
+            "customer_id", F.col("event_id").alias("__event"))
         marked = batch.join(last, "customer_id", "left") \
             .filter(~F.col("__event").eqNullSafe(F.col("event_id"))) \
             .withColumn("first_alert", F.col("__event").isNull()).drop("__event")
@@ -55,11 +56,5 @@ def high_risk_alert_stream(spark: SparkSession, folder: str, out_dir: str | None
 
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(deliver),
                         os.path.join(out_dir, "_checkpoint"))
-    return final_alerts(read_batches(spark, sink, ALERT_SCHEMA))
-
-
-def final_alerts(alerts: DataFrame) -> DataFrame:
-    """Each customer's earliest alerting row over all delivered alerts and corrections."""
-    first = alerts.groupBy("customer_id").agg(
-        F.min(F.struct("scored_at", "event_id", "model_version", "churn_probability")).alias("m"))
-    return first.select("customer_id", "m.event_id", "m.model_version", "m.scored_at", "m.churn_probability")
+    # A correction always moves a customer's alert to an earlier row, so the last one delivered is the earliest.
+    return upserted(spark, sink, latest, ALERT_SCHEMA, ["customer_id"]).drop("first_alert")

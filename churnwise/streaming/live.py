@@ -2,7 +2,7 @@
 
 Each job keeps its state in Spark's state store (keyed streaming
 aggregations) and writes every micro-batch's
-updates exactly once to a changelog; reading folds the changelog into the
+updates exactly once to a changelog, which each run then merges into a stored
 current table. No watermark drops late rows from these aggregations, so late
 scores always count, and a late older score never replaces a newer one
 because the state keeps the greatest (scored_at, event_id).
@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions.tiers import TIERS, risk_tier
 from churnwise.session import run_dir
-from churnwise.streaming.source import (batch_writer, latest_by_batch, read_batches, run_until_caught_up,
-                                        score_stream, without_copies)
+from churnwise.streaming.source import batch_writer, run_until_caught_up, score_stream, upserted, without_copies
 
 LIVE_SOURCES = ("batch", "online")
 
@@ -55,7 +54,7 @@ def live_score_table(spark: SparkSession, folder: str, out_dir: str | None = Non
     changelog = os.path.join(out_dir, "changelog")
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
                         os.path.join(out_dir, "_checkpoint"))
-    return latest_by_batch(read_batches(spark, changelog, LATEST_SCHEMA), ["customer_id", "model_version"])
+    return upserted(spark, changelog, os.path.join(out_dir, "current"), LATEST_SCHEMA, ["customer_id", "model_version"])
 
 
 CURRENT_SCHEMA = T.StructType([
@@ -81,7 +80,7 @@ def live_tier_counts(spark: SparkSession, folder: str, out_dir: str | None = Non
     A keyed streaming aggregation keeps each customer's newest row by
     (scored_at, event_id) over all model versions; every micro-batch writes
     the customers whose current score changed, and the counts are taken
-    over the folded current table. A late, older score never replaces a
+    over the stored current table. A late, older score never replaces a
     newer one, and copies of an event cannot change the result.
     """
     out_dir = out_dir or run_dir(spark, "live_tier_counts")
@@ -93,7 +92,7 @@ def live_tier_counts(spark: SparkSession, folder: str, out_dir: str | None = Non
     changelog = os.path.join(out_dir, "changelog")
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
                         os.path.join(out_dir, "_checkpoint"))
-    latest = latest_by_batch(read_batches(spark, changelog, CURRENT_SCHEMA), ["customer_id"])
+    latest = upserted(spark, changelog, os.path.join(out_dir, "current"), CURRENT_SCHEMA, ["customer_id"])
     return tier_counts(latest.select(risk_tier(F.col("churn_probability")).alias("tier")))
 
 
@@ -138,4 +137,4 @@ def hourly_score_volume(spark: SparkSession, folder: str, out_dir: str | None =
     changelog = os.path.join(out_dir, "changelog")
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
                         os.path.join(out_dir, "_checkpoint"))
-    return latest_by_batch(read_batches(spark, changelog, HOURLY_SCHEMA), ["window_start", "model_version"])
+    return upserted(spark, changelog, os.path.join(out_dir, "current"), HOURLY_SCHEMA, ["window_start", "model_version"])

@@ -2,8 +2,9 @@
 
 The log is read as a file stream with its declared schema. Sinks write each
 micro-batch into its own folder, ``<sink>/batch_id=<n>``, replacing it if the
-batch is replayed after a failure, so output is exactly once. Changelog
-readers fold those folders back into one current table (merge on read).
+batch is replayed after a failure, so output is exactly once. After each run
+the new folders are merged into a stored current table, so neither a reader nor
+the next run goes through the whole history.
 """
 
 from __future__ import annotations
@@ -79,6 +80,45 @@ def latest_by_batch(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
 
 
+def _complete(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of all folders ``<path>/<column>=<n>`` that were written to the end."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
+def current_rows(spark: SparkSession, changelog: str, table: str, schema: T.StructType, keys: list[str],
+                 before: int | None = None) -> DataFrame:
+    """The latest row of each key: the stored ``table`` with the newer batches of ``changelog`` on top.
+
+    ``before`` leaves out that batch and later ones.
+    """
+    stored = [n for n in _complete(spark, table, "through") if before is None or n < before]
+    batches = read_batches(spark, changelog, schema)
+    if before is not None:
+        batches = batches.filter(F.col("batch_id") < before)
+    if not stored:
+        return latest_by_batch(batches, keys)
+    merged = spark.read.schema(schema).parquet(f"{table}/through={stored[-1]}").withColumn("batch_id", F.lit(stored[-1]).cast("long"))
+    return latest_by_batch(merged.unionByName(batches.filter(F.col("batch_id") > stored[-1])), keys)
+
+
+def upserted(spark: SparkSession, changelog: str, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Merge the batches since the last run into the stored ``table`` and return it.
+
+    Every merge writes a new version, ``<table>/through=<last batch>``. Older versions and merged
+    batches are no longer read and may be deleted by whoever keeps the folder.
+    """
+    written, stored = _complete(spark, changelog, "batch_id"), _complete(spark, table, "through")
+    if not written:
+        return spark.createDataFrame([], schema)
+    path = f"{table}/through={written[-1]}"
+    if written[-1] not in stored:
+        current_rows(spark, changelog, table, schema, keys).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now from the checkpointed position, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from churnwise.operators.running import running_totals
 from churnwise.plans import evaluation as ev
 from comparing import assert_same, data_dir, duck
 
@@ -29,3 +31,14 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_running_totals_spread_a_group_over_many_tasks(spark):
+    """No shuffle of rows goes by the group alone, and sums are exact with most rows in one group."""
+    rows = spark.range(3000).select(F.when(F.col("id") % 10 == 0, "b").otherwise("a").alias("g"), "id", F.lit(1).alias("one"))
+    got = running_totals(rows, ["g"], "id", ["one"], descending=False)
+    want = got.withColumn("n", F.when(F.col("g") == "b", F.col("id") / 10 + 1).otherwise(F.col("id") - F.floor(F.col("id") / 10)))
+    assert want.filter("cum_one <> n").count() == 0 and want.count() == 3000
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("__part" in line or "__bucket" in line for line in joins)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import folds
 from churnwise.plans import preparation as prep
+from churnwise.sources.tables import import_csv_tables, read_table
 from comparing import assert_same, data_dir, duck
 
 CASES = [
@@ -80,3 +81,14 @@ def test_cached_table_is_read_once_and_released(spark):
     assert not first.storageLevel.useMemory
     assert cached_table(spark, folder, "churn_scoring") is not first
     release_tables(spark)
+
+
+def test_tables_imported_from_csv_clean_like_the_originals(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    for name in ("churn_training", "churn_scoring"):
+        read_table(spark, folder, name).write.csv(
+            str(tmp_path / "csv" / f"{name}.csv"), header=True, escape='"', ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False)
+    import_csv_tables(spark, str(tmp_path / "csv"), str(tmp_path / "tables"), ["churn_training", "churn_scoring"])
+    for job, sql in CASES[:2]:
+        assert_same(job(spark, str(tmp_path / "tables")), duck(folder), sql)

@@ -63,3 +63,18 @@ def test_alerts_are_delivered_once_as_files_arrive(spark, tmp_path, split_log):
     assert delivered.count() == delivered.select("customer_id", "event_id").distinct().count()
     assert delivered.filter("first_alert").count() == final.count()
     assert_same(final, duck(src), alerts.HIGH_RISK_ALERT_STREAM_SQL)
+
+
+def test_live_scores_are_merged_into_a_stored_table_as_files_arrive(spark, tmp_path, split_log):
+    """Each run merges only its own batches, and the stored table alone gives the whole result."""
+    folder, src = split_log
+    live_folder, out = tmp_path / "tables", tmp_path / "out"
+    log = live_folder / "score_events.parquet"
+    log.mkdir(parents=True)
+    for step in range(3):
+        for part in (2 * step, 2 * step + 1):
+            os.symlink(os.path.join(folder, "score_events.parquet", f"part={part}"), log / f"part={part}")
+        final = live.live_score_table(spark, str(live_folder), out_dir=str(out), max_files_per_trigger=1)
+    assert len(list((out / "current").iterdir())) == 3
+    assert all("/current/through=" in file for file in final.inputFiles())
+    assert_same(final, duck(src), live.LIVE_SCORE_TABLE_SQL)
