@@ -33,6 +33,8 @@ UNKNOWN = "und"
 LONGEST_PIECE = 8
 #: Longer runs of letters are scored in parts of this many bytes.
 LONGEST_WORD = 32
+#: No piece is less likely than this, so that a part's probability never falls to zero, however large the corpus.
+LEAST_PROBABILITY = 1e-9
 
 _SLICE = 1 << 21
 _LETTERS = tb.byte_class([(0x61, 0x7A), (0x80, 0xFF)])
@@ -118,7 +120,9 @@ def fit_languages(labelled: DataFrame, pieces: tuple[bytes, ...], text_col: str
     counts[found["piece"].to_numpy(), [column[x] for x in found["language"].to_pylist()]] = found["n"].to_numpy()
     # A trace of the other languages' use keeps unseen pieces possible.
     counts[:-1] += 0.1 + 1e-3 * counts[:-1].mean(axis=1, keepdims=True)
-    return LanguageModel(languages, pieces, counts / np.maximum(counts.sum(axis=0), 1e-9))
+    probability = counts / np.maximum(counts.sum(axis=0), 1e-9)
+    probability[:-1] = np.maximum(probability[:-1], LEAST_PROBABILITY)
+    return LanguageModel(languages, pieces, probability)
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:

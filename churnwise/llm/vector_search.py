@@ -39,6 +39,7 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", v
     Both frames have ids and vectors. Components are scaled and rounded down to whole numbers, and a
     score is their exact inner product; of vectors of unequal length, the shorter counts as padded
     with zeros. Rows with a null id, a null vector, or a null or non-finite component take no part.
+    Repeated rows are found as often as they occur; a query whose id repeats counts once, with its least vector.
     Returns ``query``, ``rank`` (from 1), ``vec_id`` and ``score``; all rows where there are fewer than k.
     """
     rows, queries = (df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
@@ -48,14 +49,15 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", v
     last = None
     while True:
         block = queries if last is None else queries.where(F.col("id") > last)
-        table = block.orderBy("id").limit(QUERY_BLOCK).toArrow()
+        table = block.orderBy("id", "vector").limit(QUERY_BLOCK).toArrow()
         if not table.num_rows:
             break
         last = table["id"][-1].as_py()
         batch = table.combine_chunks().to_batches()[0]
         ids, vectors = _vectors(batch)
+        ids, once = np.unique(ids, return_index=True)
         if len(ids):
-            found.append(_search(rows, ids, vectors, longest, k))
+            found.append(_search(rows, ids, vectors[once], longest, k))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query", "rank", "vec_id", "score")

@@ -68,6 +68,13 @@ def test_top_k_matches_brute_force(spark, k):
     assert {tuple(r) for r in got.collect()} == wanted
 
 
+def test_a_repeated_query_counts_once_and_repeated_rows_are_all_found(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0])],
+                                 "vec_id long, embedding array<double>")
+    got = vector_search.top_k(rows, rows.where("vec_id = 0"), 3)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 65536), (0, 2, 1, 65536), (0, 3, 2, 32768)]
+
+
 LANGUAGES = {"aa": "aeinorst", "bb": "bdgkluwz", "cc": "acdhmopv"}
 
 
@@ -81,6 +88,16 @@ def test_languages_of_held_out_text(spark, text):
     assert all(r.f.language == "und" for r in found if r.lang == "und") and all(0 <= r.f.score <= 1 for r in found)
 
 
+def test_letters_never_seen_leave_a_score_after_learning_from_much_text(spark, text, monkeypatch):
+    """Smoothing is next to nothing beside the counts of a huge corpus; made-up counts stand in for one."""
+    rows = [(i, text(i, 12, letters), name, "s") for name, letters in LANGUAGES.items() for i in range(5)]
+    monkeypatch.setattr(language.F, "sum", lambda c, plain=F.sum: plain(c) * 1e15)
+    model = language.fit_languages(docs_of(spark, rows), language.read_pieces())
+    monkeypatch.undo()
+    found = docs_of(spark, [(0, "\U00010330" * 40, None, "s")]).select(language.identify_language(F.col("text"), model).alias("f"))
+    assert 0 < found.first().f.score <= 1
+
+
 def test_forward_sums_every_segmentation():
     pieces = language.Pieces([b"a", b"b", b"ab", b"ba", b"aba"])
     chance = np.array([[0.3], [0.2], [0.1], [0.15], [0.05], [0.0]])
