@@ -165,7 +165,7 @@ def lift_by_decile(df: DataFrame, group_cols: Sequence[str] = ("model_version",)
     """
     group_cols = list(group_cols)
     ranked = running_totals(df.select(*group_cols, key, label, score, F.lit(1).alias("__one")), group_cols,
-                            [score, key], ["__one"], descending=True, bucket_col=score)
+                            [score, key], ["__one"], descending=True)
     decile = (F.expr(f"((cum___one - 1) * {int(parts)}) div tot___one") + 1).cast("int")
     per = ranked.groupBy(*group_cols, decile.alias("decile")).agg(
         F.count("*").alias("customers"), F.count_if(F.col(label) == 1).alias("churners"),

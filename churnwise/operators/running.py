@@ -9,7 +9,8 @@ window itself only runs within one bucket. The result is exact: the
 quantile cuts only decide how the work is split, never the answer.
 
 Rows with equal ordering values always share a bucket, so ties are never
-split across tasks.
+split across tasks. Where two columns order the rows, a value of the first that
+many rows share gets buckets of its own, cut by the second.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ def _bucket_of(order_col: str, cuts: str) -> Column:
                        lambda acc, cut: acc + F.when(F.col(order_col) > cut, 1).otherwise(0))
 
 
+def _is_cut(order_col: str, cuts: str) -> Column:
+    return F.array_contains(F.col(cuts), F.col(order_col))
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -53,28 +58,33 @@ def running_totals(
     ``order_col`` may be several columns, compared in turn. The buckets are cut
     on ``bucket_col`` (default: the first ordering column), which must be
     numeric and never decrease along the order, such as a byte prefix of a
-    string (see :func:`order_prefix`). There are as many buckets as shuffle
+    string (see :func:`order_prefix`). A second ordering column must be numeric
+    too, unless ``bucket_col`` is given. There are as many buckets as shuffle
     partitions, and 128 at least, unless ``buckets`` says otherwise.
     """
     buckets = buckets or max(128, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     group_cols = list(group_cols)
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    bucket_col = bucket_col or order_cols[0]
     if not group_cols:
         df = df.withColumn(_GROUP, F.lit(0))
         keys = [_GROUP]
     else:
         keys = group_cols
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*keys).agg(
-        F.percentile_approx(bucket_col, probs, 20 * buckets).alias("__cuts"))
-    raw_bucket = _bucket_of(bucket_col, "__cuts")
-    bucket = (F.lit(buckets - 1) - raw_bucket) if descending else raw_bucket
+    cut_cols = {"__cuts": bucket_col or order_cols[0]}
+    raw_bucket, last = _bucket_of(cut_cols["__cuts"], "__cuts"), buckets - 1
+    if bucket_col is None and len(order_cols) > 1:
+        # A frequent value is a cut itself. It sorts last in its bucket, so it can have the next ones alone.
+        cut_cols["__more"] = order_cols[1]
+        alone = F.when(_is_cut(order_cols[0], "__cuts"), 1 + _bucket_of(order_cols[1], "__more")).otherwise(0)
+        raw_bucket, last = raw_bucket * (buckets + 1) + alone, buckets * (buckets + 1)
+    cuts = df.groupBy(*keys).agg(*[F.percentile_approx(c, probs, 20 * buckets).alias(name) for name, c in cut_cols.items()])
+    bucket = (F.lit(last) - raw_bucket) if descending else raw_bucket
     # Each group's cuts are repeated for every part, so a group with most of the rows still meets them in many tasks.
     cuts = cuts.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
     part = F.pmod(F.xxhash64(*order_cols), F.lit(_SPREAD)).cast("int")
     placed = (df.withColumn("__part", part).join(cuts, [*keys, "__part"], "inner")
-              .withColumn("__bucket", bucket).drop("__cuts", "__part"))
+              .withColumn("__bucket", bucket).drop(*cut_cols, "__part"))
 
     # Totals of each bucket, and the first row of each bucket in traversal order.
     first_of = F.max_by if descending else F.min_by

@@ -42,3 +42,13 @@ def test_running_totals_spread_a_group_over_many_tasks(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert joins and all("__part" in line or "__bucket" in line for line in joins)
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_running_totals_split_a_frequent_value_by_the_second_column(spark, descending):
+    """Half of these made-up rows share one score; counts still follow (score, id)."""
+    rows = [(i, 0.5 if i % 2 else (i * 37 % 101) / 100, 1) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, score double, one long")
+    got = {r.id: r.cum_one for r in running_totals(df, [], ["score", "id"], ["one"], descending=descending).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]), reverse=descending)
+    assert got == {r[0]: n for n, r in enumerate(ordered, 1)}
