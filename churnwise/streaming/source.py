@@ -110,11 +110,12 @@ def upserted(spark: SparkSession, changelog: str, table: str, schema: T.StructTy
     Every merge writes a new version, ``<table>/through=<last batch>``. Older versions and merged
     batches are no longer read and may be deleted by whoever keeps the folder.
     """
-    written, stored = _complete(spark, changelog, "batch_id"), _complete(spark, table, "through")
-    if not written:
+    stored = _complete(spark, table, "through")
+    last = max([*_complete(spark, changelog, "batch_id"), *stored], default=None)
+    if last is None:
         return spark.createDataFrame([], schema)
-    path = f"{table}/through={written[-1]}"
-    if written[-1] not in stored:
+    path = f"{table}/through={last}"
+    if last not in stored:
         current_rows(spark, changelog, table, schema, keys).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
 

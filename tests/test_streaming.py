@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnwise.sources.tables import read_table
 from churnwise.streaming import alerts, ingest, live
+from churnwise.streaming.source import upserted
 from comparing import assert_same, data_dir, duck
 
 CASES = [
@@ -78,3 +79,6 @@ def test_live_scores_are_merged_into_a_stored_table_as_files_arrive(spark, tmp_p
     assert len(list((out / "current").iterdir())) == 3
     assert all("/current/through=" in file for file in final.inputFiles())
     assert_same(final, duck(src), live.LIVE_SCORE_TABLE_SQL)
+    # Without the merged batches the stored table is still there.
+    kept = upserted(spark, str(out / "no-batches"), str(out / "current"), live.LATEST_SCHEMA, ["customer_id", "model_version"])
+    assert_same(kept, duck(src), live.LIVE_SCORE_TABLE_SQL)
