@@ -1,10 +1,13 @@
 """Link documents whose word 5-grams overlap, with a MinHash forest and exact verification.
 
-Each text has a MinHash signature for every tree of the forest. Texts whose
-signatures begin alike stand under one node of a tree's prefix trie. The prefix
-that two texts must share starts at the whole signature and is shortened until
-two texts exactly at the threshold would meet in some tree with the target
-probability.
+Each text has a MinHash signature for every tree of the forest: one byte for
+each value, packed into a whole number whose order is that of the tree's sorted
+prefix trie. Texts whose signatures begin alike stand under one node of the trie
+and meet there. The prefix that they must share starts at the whole signature
+and is shortened value by value. It is short enough once two texts exactly at
+the threshold meet with the target probability, and the last step has also
+shown that the longer prefix had found the target share of all links. Each step
+compares only the groups that it changed.
 
 Texts that meet form candidate groups. Within a group, Jaccard similarities are
 exact and computed in blocks of bounded size, so a group of any size spreads
@@ -40,43 +43,41 @@ _CELLS = 1 << 22
 _VERIFIED = "node long, root long, links long"
 
 
-def prefix_length(threshold: float = THRESHOLD, target_recall: float = TARGET_RECALL) -> int:
-    """The longest signature prefix at which texts as similar as the threshold still meet often enough."""
-    length = SIGNATURE
-    while length > 1 and 1 - (1 - threshold ** length) ** TREES < target_recall:
-        length -= 1
-    return length
+def meeting_chance(similarity: float, length: int) -> float:
+    """How likely two texts are to share a signature prefix of this length in some tree."""
+    return 1 - (1 - similarity ** length) ** TREES
 
 
-def forest_prefixes(text: Column, length: int) -> Column:
-    """A struct of each text's number of distinct n-grams, ``size``, and its node in every tree, ``nodes``.
+def forest_signatures(text: Column) -> Column:
+    """A struct of each text's number of distinct n-grams, ``size``, and its signature in every tree, ``trees``.
 
     A text of fewer than five words has one n-gram of all its words. Texts without words have none
     and stand in no tree.
     """
-    factors = np.random.default_rng(3).integers(1, 1 << 63, (TREES, SIGNATURE), np.uint64)[:, :length] | np.uint64(1)
+    factors = np.random.default_rng(3).integers(1, 1 << 63, (TREES, SIGNATURE), np.uint64) | np.uint64(1)
 
     def signatures(column: pa.Array) -> pa.Array:
-        sizes, nodes = [np.zeros(0, np.int64)], [np.zeros((0, TREES), np.int64)]
+        sizes, trees = [np.zeros(0, np.int64)], [np.zeros((0, TREES), np.int64)]
         for part in tb.slices(column):
             grams, offsets = _ngrams(part)
             full = np.flatnonzero(np.diff(offsets) > 0)
             found = np.zeros((len(offsets) - 1, TREES), np.uint64)
             if len(full):
                 for tree, row in enumerate(factors):
-                    node = np.full(len(full), tree, np.uint64)
+                    packed = np.zeros(len(full), np.uint64)
                     for factor in row:
-                        node = tb.mix(node * np.uint64(31) + np.minimum.reduceat(grams * factor, offsets[:-1][full]))
-                    found[full, tree] = node
+                        least = tb.mix(np.minimum.reduceat(grams * factor, offsets[:-1][full]))
+                        packed = packed << np.uint64(8) | least >> np.uint64(56)
+                    found[full, tree] = packed
             sizes.append(np.diff(offsets))
-            nodes.append(found.view(np.int64))
-        size, rows = np.concatenate(sizes), np.concatenate(nodes)
+            trees.append(found.view(np.int64))
+        size, rows = np.concatenate(sizes), np.concatenate(trees)
         ends = np.r_[0, np.cumsum(np.where(size > 0, TREES, 0))]
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows[size > 0].ravel()))
-        return pa.StructArray.from_arrays([pa.array(size), lists], names=["size", "nodes"])
+        return pa.StructArray.from_arrays([pa.array(size), lists], names=["size", "trees"])
 
     signatures.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return column_function(signatures, "size long, nodes array<long>")(text)
+    return column_function(signatures, "size long, trees array<long>")(text)
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, target_recall: float = TARGET_RECALL,
@@ -93,11 +94,11 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, target_reca
     keyed = docs.select(F.col(key_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     signed = keyed.where(F.col("text").isNotNull()).select(
         "node", F.md5(F.col("text").cast("binary")).alias("digest"),
-        forest_prefixes(F.col("text"), prefix_length(threshold, target_recall)).alias("forest"))
+        forest_signatures(F.col("text")).alias("forest"))
     texts = signed.groupBy("digest").agg(F.min(F.struct("node", "forest")).alias("first"), F.count("*").alias("n_copies"))
-    texts = texts.select("digest", "first.node", "first.forest.size", "first.forest.nodes", "n_copies").checkpoint()
+    texts = texts.select("digest", "first.node", "first.forest.size", "first.forest.trees", "n_copies").checkpoint()
 
-    linked = _verify(_candidates(texts), keyed, threshold).checkpoint()
+    linked = _links(texts, keyed, threshold, target_recall)
     classes = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     known = (texts.select("digest", "node", "n_copies").join(links, "node", "left").join(classes, "node", "left")
@@ -140,18 +141,43 @@ def _ngrams(part: tb.Slice) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(owner[new], np.arange(len(size) + 1))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Texts that meet another in some tree, with their group of such texts and its blocks."""
-    placed = texts.select("node", F.explode("nodes").alias("place"))
-    shared = placed.groupBy("place").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    edges = placed.join(shared, "place").where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+def _links(texts: DataFrame, keyed: DataFrame, threshold: float, target_recall: float) -> DataFrame:
+    """Links of each text, found under ever shorter prefixes until the target recall is reached."""
+    length, groups, linked, found = SIGNATURE, None, None, 0
+    while True:
+        before, known, found_before = groups, linked, found
+        groups = changed = _groups(texts, length).checkpoint()
+        if before is not None:  # a group only ever grows, so one with as many texts is the same
+            changed = groups.join(before.select("component", "texts").distinct(), ["component", "texts"], "left_anti")
+        linked = _verify(_blocks(changed), keyed, threshold)
+        if known is not None:
+            linked = linked.unionAll(known.join(changed.select("node"), "node", "left_anti"))
+        linked = linked.checkpoint()
+        found = linked.agg(F.sum("links")).first()[0] or 0
+        if length == 1 or meeting_chance(threshold, length) >= target_recall and found_before >= target_recall * found:
+            return linked
+        length -= 1
+
+
+def _groups(texts: DataFrame, length: int) -> DataFrame:
+    """Texts that share a prefix of this length with another in some tree, and the group that such meetings join."""
+    prefix = F.shiftrightunsigned("signature", 8 * (SIGNATURE - length)).alias("prefix")
+    placed = texts.select("node", F.posexplode("trees").alias("tree", "signature")).select("node", "tree", prefix)
+    shared = placed.groupBy("tree", "prefix").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    edges = placed.join(shared, ["tree", "prefix"]).where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     members = components(edges).join(texts.select("node", "size"), "node").checkpoint()
-    groups = members.groupBy("component").agg(F.sum("size").alias("ngrams"), F.count("*").alias("texts"))
+    return members.join(members.groupBy("component").agg(F.sum("size").alias("ngrams"), F.count("*").alias("texts")), "component")
+
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """Each text's place in its group's blocks of bounded size.
+
+    Small groups are packed together; each pair of blocks of a large one is a task of its own.
+    """
+    total = groups.agg(F.sum("size")).first()[0] or 0
     blocks = F.greatest(F.ceil(F.col("ngrams") / BLOCK_NGRAMS), F.ceil(F.col("texts") / BLOCK_TEXTS)).cast("int")
-    total = members.agg(F.sum("size")).first()[0] or 0
-    # Small groups are packed together; each pair of blocks of a large one is a task of its own.
     pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(1 + total // BLOCK_NGRAMS))).otherwise(F.col("component"))
-    return members.join(groups.select("component", blocks.alias("blocks")), "component").select(
+    return groups.withColumn("blocks", blocks).select(
         "node", "component", "blocks", pack.alias("pack"), F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
 
