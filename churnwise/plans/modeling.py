@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from churnwise.functions.grid import FN_COST, FP_COST
 from churnwise.operators import folds as fold_ops
 from churnwise.operators import metrics, model, thresholds
+from churnwise.operators.scores import live_model_version
+from churnwise.plans.evaluation import load_backtest
 from churnwise.plans.predictions import export_predictions
 from churnwise.session import run_dir, shared_dir
 from churnwise.sources.customers import cleaned_scoring, cleaned_training
 from churnwise.sources.sinks import read_predictions_csv
-from churnwise.sources.tables import import_csv_tables, table_version
+from churnwise.sources.tables import import_csv_tables, read_table, table_version
 
 TREES = 100
 SEED = 42
@@ -125,8 +128,9 @@ def train_churn_model(spark: SparkSession, folder: str, out_dir: str | None = No
     return model.tree_importances(spark, tree_dir, ts.plan)
 
 
-def score_frame(spark: SparkSession, folder: str, fitted: PipelineModel, plan: model.FeaturePlan) -> DataFrame:
-    scoring = model.assemble(cleaned_scoring(spark, folder).clean, plan, label_col=None)
+def score_frame(customers: DataFrame, fitted: PipelineModel, plan: model.FeaturePlan) -> DataFrame:
+    """Churn probability of each of the cleaned ``customers``."""
+    scoring = model.assemble(customers, plan, label_col=None)
     return model.positive_probability(fitted.transform(scoring), "churn_probability").select(
         "customer_id", "churn_probability")
 
@@ -141,7 +145,56 @@ def score_customers(spark: SparkSession, folder: str, model_dir: str | None = No
         fitted, plan = model.load_model(spark, model_dir)
     else:
         fitted, plan = final_model(spark, folder), training_set(spark, folder).plan
-    return score_frame(spark, folder, fitted, plan)
+    return score_frame(cleaned_scoring(spark, folder).clean, fitted, plan)
+
+
+def complaint_resolution_impact(spark: SparkSession, folder: str, fn_cost: int = FN_COST) -> DataFrame:
+    """What resolving all open complaints would change, for each customer to score that has any.
+
+    The final model scores the customer as it is and without open complaints. The expected saving is
+    the difference times the cost of a lost customer; it is negative where the model expects more churn.
+    """
+    fitted, plan = final_model(spark, folder), training_set(spark, folder).plan
+    affected = cleaned_scoring(spark, folder).clean.filter("unresolved_complaint_count > 0")
+    resolved = affected.withColumn("unresolved_complaint_count", F.lit(0).cast("long"))
+    after = score_frame(resolved, fitted, plan).withColumnRenamed("churn_probability", "resolved_probability")
+    saving = fn_cost * (F.col("churn_probability") - F.col("resolved_probability"))
+    return (affected.select("customer_id", "unresolved_complaint_count").join(score_frame(affected, fitted, plan), "customer_id")
+            .join(after, "customer_id").withColumn("expected_saving", saving))
+
+
+def model_promotion_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain on the current customers and promote the new model if it beats the live version.
+
+    Both are judged by the mean average precision of their cross-validation folds; without a live
+    version that has one, the new model is promoted. It is saved with its category codes, dropped
+    columns and cheapest threshold in ``<out_dir>/<version>``, and the registry that now holds goes to
+    ``<out_dir>/model_runs.parquet`` (default: a new folder under the shared folder). The tables read stay as they are.
+    """
+    out_dir = out_dir or run_dir(spark, "model_promotion_run")
+    runs, events = read_table(spark, folder, "model_runs"), read_table(spark, folder, "score_events")
+    live = spark.range(1).select(live_model_version(events)).first()[0]
+    backtest = load_backtest(spark, folder, F.lit(live))
+    live_ap = metrics.cv_summary(metrics.fold_metrics(backtest)).agg(F.max("ap_mean")).first()[0]
+
+    version = f"gbt-{uuid.uuid4().hex[:12]}"
+    oof = oof_scores(spark, folder)
+    ap = metrics.average_precision(oof, ["fold"]).agg(F.avg("average_precision")).first()[0]
+    threshold = thresholds.best_threshold(thresholds.threshold_sweep(oof, []), []).first()["threshold"]
+    importances = train_churn_model(spark, folder, f"{out_dir}/{version}")
+    result = spark.createDataFrame(
+        [(live, live_ap, version, ap, threshold, live_ap is None or ap > live_ap)],
+        "live_version string, live_ap double, candidate_version string, candidate_ap double, candidate_threshold double, promoted boolean")
+    result.write.parquet(f"{out_dir}/{version}/decision")
+
+    trees = final_model(spark, folder).stages[0]
+    entry = importances.agg(F.collect_list(F.struct("feature", "importance")).alias("feature_importance")).select(
+        F.lit(version).alias("model_version"), F.lit("GBTClassifier").alias("algorithm"), F.current_timestamp().alias("trained_at"),
+        F.lit(TREES).alias("n_trees"), F.lit(trees.getMaxDepth()).alias("max_depth"), F.lit(trees.getStepSize()).alias("learning_rate"),
+        F.lit(SEED).alias("random_state"), F.lit(FOLDS).alias("cv_folds"), "feature_importance")
+    registry = runs.unionByName(entry) if result.first()["promoted"] else runs
+    registry.write.parquet(f"{out_dir}/model_runs.parquet")
+    return result
 
 
 def compare_model_families(spark: SparkSession, folder: str, trees: int = TREES) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Watching a live churn model: calibration of its scores, drift of its days, and deposits at stake."""
+"""Watching a live churn model: calibration of its scores, drift of its days, moves between tiers, deposits at stake."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.tiers import TIERS, risk_tier
 from churnwise.operators.running import running_totals
 from churnwise.operators.scores import latest_rows, utc_date
 from churnwise.plans.evaluation import BACKTEST_CTE, VERSION, load_backtest
@@ -152,3 +153,55 @@ def deposits_at_risk(spark: SparkSession, folder: str) -> DataFrame:
         names[F.col("__level").cast("int")].alias("level"), F.coalesce("segment", F.lit("all")).alias("segment"),
         F.coalesce("region", F.lit("all")).alias("region"), "customers", "deposits", "at_risk",
         F.when(F.col("deposits") != 0, F.col("at_risk") / F.col("deposits")).alias("at_risk_share"))
+
+
+#: The tier of a customer in a batch run that did not score it.
+UNSCORED = "Unscored"
+
+TIER_TRANSITION_MATRIX_SQL = """WITH scored AS (
+  SELECT customer_id, run, CASE WHEN p > 0.5 THEN 'High' WHEN p > 0.1 THEN 'Medium' WHEN p > 0.031 THEN 'Low' ELSE 'Minimal' END AS tier
+  FROM (SELECT customer_id, CAST(timezone('UTC', scored_at) AS DATE) AS run, churn_probability AS p,
+               row_number() OVER (PARTITION BY customer_id, CAST(timezone('UTC', scored_at) AS DATE)
+                                  ORDER BY scored_at DESC, event_id DESC) AS rn
+        FROM score_events WHERE source = 'batch' AND churn_probability BETWEEN 0 AND 1) WHERE rn = 1),
+pairs AS (SELECT * FROM (SELECT run AS from_date, lead(run) OVER (ORDER BY run) AS to_date FROM (SELECT DISTINCT run FROM scored))
+          WHERE to_date IS NOT NULL),
+a AS (SELECT * FROM scored JOIN pairs ON run = from_date),
+b AS (SELECT * FROM scored JOIN pairs ON run = to_date),
+moves AS (SELECT coalesce(a.from_date, b.from_date) AS from_date, coalesce(a.tier, 'Unscored') AS from_tier,
+                 coalesce(b.tier, 'Unscored') AS to_tier
+          FROM a FULL JOIN b ON a.customer_id = b.customer_id AND a.from_date = b.from_date),
+tiers AS (SELECT unnest(['High', 'Medium', 'Low', 'Minimal', 'Unscored']) AS tier),
+cells AS (SELECT from_date, to_date, f.tier AS from_tier, t.tier AS to_tier,
+                 (SELECT count(*) FROM moves m WHERE m.from_date = p.from_date AND m.from_tier = f.tier AND m.to_tier = t.tier) AS customers
+          FROM pairs p, tiers f, tiers t WHERE f.tier <> 'Unscored' OR t.tier <> 'Unscored')
+SELECT *, customers / nullif(sum(customers) OVER (PARTITION BY from_date, from_tier), 0) AS share FROM cells"""
+
+
+def tier_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers moving between risk tiers from each batch run to the next, with their share of the tier they left.
+
+    A run is all valid batch scores of one UTC date; each customer's latest one counts. Customers that
+    only one of two runs scored are ``Unscored`` in the other. Moves that nobody made have a row, too.
+    """
+    batch = read_table(spark, folder, "score_events").filter((F.col("source") == "batch") & F.col("churn_probability").between(0, 1))
+    latest = latest_rows(batch.withColumn("run", utc_date(F.col("scored_at"))), ["run", "customer_id"], ["churn_probability"])
+    scored = latest.select("run", "customer_id", risk_tier(F.col("churn_probability")).alias("tier"))
+    dates = batch.select(utc_date(F.col("scored_at")).alias("from_date")).distinct()
+    pairs = dates.withColumn("to_date", F.lead("from_date").over(Window.orderBy("from_date"))).filter("to_date IS NOT NULL")
+
+    none = F.lit(None).cast("string")
+    left = scored.join(pairs, F.col("run") == F.col("from_date")).select("from_date", "customer_id", F.col("tier").alias("old"), none.alias("new"))
+    reached = scored.join(pairs, F.col("run") == F.col("to_date")).select("from_date", "customer_id", none.alias("old"), F.col("tier").alias("new"))
+    moves = left.unionAll(reached).groupBy("from_date", "customer_id").agg(
+        F.coalesce(F.max("old"), F.lit(UNSCORED)).alias("from_tier"), F.coalesce(F.max("new"), F.lit(UNSCORED)).alias("to_tier"))
+    counts = moves.groupBy("from_date", "from_tier", "to_tier").agg(F.count("*").alias("n"))
+
+    tiers = (*TIERS, UNSCORED)
+    cells = F.array(*[F.struct(F.lit(a).alias("from_tier"), F.lit(b).alias("to_tier"))
+                      for a in tiers for b in tiers if (a, b) != (UNSCORED, UNSCORED)])
+    filled = pairs.select("from_date", "to_date", F.inline(cells)).join(counts, ["from_date", "from_tier", "to_tier"], "left")
+    customers = F.coalesce("n", F.lit(0))
+    whole = F.sum("customers").over(Window.partitionBy("from_date", "from_tier"))
+    return filled.select("from_date", "to_date", "from_tier", "to_tier", customers.alias("customers")) \
+        .withColumn("share", F.try_divide("customers", whole))
