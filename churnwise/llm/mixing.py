@@ -12,8 +12,9 @@ rates need no join back to the texts, and all work is in column expressions.
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,19 +25,25 @@ from churnwise.session import shared_dir
 #: Labelled documents that the classifier is fitted on, at most.
 MAX_LABELLED = 3_000
 #: Telling words counted for each domain.
-WORDS_PER_DOMAIN = 4
+WORDS_PER_DOMAIN = 300
+#: Added to each telling word's share of a domain's words, so that none rules a domain out.
+LEAST_SHARE = 1e-4
 #: Target weights are natural shares to this power, which lifts small domains.
 FLATTENING = 0.7
 #: Room above the size at which the most plentiful domain would be used exactly once.
 HEADROOM = 1.05
 
+#: What lies between words. Scripts written without blanks (from Thai to Chinese) have a word at every character.
+_BETWEEN = r"[^\p{L}\p{M}]+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}])"
+
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Naive Bayes over counts of a few telling words."""
+    """Naive Bayes over counts of telling words; ``hashes`` has each word's, by which texts look it up."""
 
     domains: tuple[str, ...]
     words: tuple[str, ...]
+    hashes: tuple[int, ...]
     log_prior: tuple[float, ...]
     log_rate: tuple[tuple[float, ...], ...]
 
@@ -55,21 +62,26 @@ def fit_domains(labelled: DataFrame, key_col: str = "doc_id", text_col: str = "t
     sizes = dict(sample.groupBy("domain").agg(F.count("*")).collect())
     domains, total = tuple(sorted(sizes)), sum(sizes.values())
 
-    counts = (sample.select("domain", F.explode(F.split("text", " ")).alias("word"))
-              .where(F.col("word").rlike(r"^\p{L}{1,12}$")).groupBy("domain", "word").agg(F.count("*").alias("n")))
+    counts = (sample.select("domain", F.explode(words_of(F.col("text"))).alias("word")).where("word <> ''")
+              .groupBy("domain", "word").agg(F.count("*").alias("n")))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("domain")))
-    average = F.sum("share").over(Window.partitionBy("word")) / F.lit(len(domains))
-    gain = F.col("share") * F.ln(F.col("share") / F.col("average"))
-    best = Window.partitionBy("domain").orderBy(F.desc("gain"), "word")
-    telling = (shares.withColumn("average", average).withColumn("gain", gain).withColumn("rank", F.row_number().over(best))
-               .where(F.col("rank") <= WORDS_PER_DOMAIN).select("word").distinct())
-    rate = {(d, w): share for d, w, share in shares.join(telling, "word").select("domain", "word", "share").collect()}
-    words = tuple(sorted({w for _, w in rate}))
-    rates = [[rate.get((d, w), 0.0) + 1e-4 for w in words] for d in domains]
-    return DomainModel(domains, words, tuple(math.log(sizes[d] / total) for d in domains),
+    used = shares.groupBy("word").agg(F.collect_list(F.struct("domain", "share")).alias("uses"), (F.sum("share") / len(domains)).alias("average"))
+    gain = F.col("use.share") * F.ln(F.col("use.share") / F.col("average"))
+    best = Window.partitionBy("use.domain").orderBy(F.desc("gain"), "word")
+    telling = (used.withColumn("use", F.explode("uses")).withColumn("gain", gain).withColumn("rank", F.row_number().over(best))
+               .where(F.col("rank") <= WORDS_PER_DOMAIN).select("word", F.xxhash64("word").alias("hash"), "uses"))
+    found = {word: (code, dict(uses)) for word, code, uses in telling.collect()}
+    words = tuple(sorted(found))
+    rates = [[found[w][1].get(d, 0.0) + LEAST_SHARE for w in words] for d in domains]
+    return DomainModel(domains, words, tuple(found[w][0] for w in words), tuple(math.log(sizes[d] / total) for d in domains),
                        tuple(tuple(math.log(r / sum(row)) for r in row) for row in rates))
 
 
+def words_of(text: Column) -> Column:
+    """The lower-cased words of each text, without what stands between them; some may be empty."""
+    return F.split(F.lower(text), _BETWEEN)
+
+
 def domain_posteriors(df: DataFrame, model: DomainModel, text_col: str = "text", posterior_col: str = "posterior",
                       tokens_col: str = "tokens") -> DataFrame:
     """Add each text's tokens (pieces between blanks) and its posterior, an array in order of domains.
@@ -77,15 +89,30 @@ def domain_posteriors(df: DataFrame, model: DomainModel, text_col: str = "text",
     A text without any telling word, a null one included, has the domains' shares as its posterior.
     """
     text = F.coalesce(text_col, F.lit(""))
-    counts = [(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / (len(w.encode()) + 2)
-              for w in model.words]
-    scored = df.withColumn("_counts", F.array(*counts)).withColumn("_scores", F.array(*[
-        sum((F.col("_counts")[i] * F.lit(r) for i, r in enumerate(rates)), F.lit(prior))
-        for prior, rates in zip(model.log_prior, model.log_rate)]))
-    scored = scored.withColumn("_shares", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))))
-    total = F.aggregate("_shares", F.lit(0.0), lambda a, x: a + x)
-    return scored.select(*df.columns, F.size(F.split(text, " ")).cast("long").alias(tokens_col),
-                         F.transform("_shares", lambda s: s / total).alias(posterior_col))
+    # A map is searched from end to end, so words are dealt over many small ones by their hashes.
+    places: list[dict[str, int]] = [{} for _ in range(4 * len(model.words) + 1)]
+    for number, (word, code) in enumerate(zip(model.words, model.hashes), 1):
+        places[code % len(places)][word] = number
+    near = _constant(places, "array<map<string, int>>")
+    numbers = F.transform(words_of(text), lambda w: F.try_element_at(F.get(near, F.pmod(F.xxhash64(w), F.lit(len(places))).cast("int")), w))
+    # Each domain's row begins with its prior, so telling words count from 1.
+    rows = _constant([[prior, *rates] for prior, rates in zip(model.log_prior, model.log_rate)], "array<array<double>>")
+    scores = _bind(F.array_compact(numbers), lambda found: F.transform(
+        rows, lambda row: F.aggregate(found, F.get(row, F.lit(0)), lambda a, n: a + F.get(row, n))))
+    shares = _bind(scores, lambda given: _bind(F.array_max(given), lambda most: F.transform(given, lambda s: F.exp(s - most))))
+    posterior = _bind(shares, lambda given: _bind(
+        F.aggregate(given, F.lit(0.0), lambda a, x: a + x), lambda total: F.transform(given, lambda s: s / total)))
+    return df.select(*df.columns, F.size(F.split(text, " ")).cast("long").alias(tokens_col), posterior.alias(posterior_col))
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _constant(value: list, kind: str) -> Column:
+    """A nested value as one constant, however many parts it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def rate_of(posterior: Column, steps: Sequence[Sequence[float]]) -> Column:

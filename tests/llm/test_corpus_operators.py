@@ -136,3 +136,12 @@ def test_mixture_meets_its_targets_and_keeps_every_document(spark, text):
     assert rated.agg(F.min("rate")).first()[0] >= 1
     mixed = mixing.mix_documents(docs, {"aa": 1, "bb": 1, "cc": 1})
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_domains_are_told_by_words_in_any_case_and_script(spark):
+    texts = {"aa": "the house of the man and the dog", "bb": "das haus und der hund", "cc": "我们的学校在城里"}
+    model = mixing.fit_domains(docs_of(spark, [(10 * n + i, t, d, "s") for n, (d, t) in enumerate(texts.items()) for i in range(5 - n)]))
+    asked = docs_of(spark, [(0, "The,\nDOG!", None, None), (1, "(Der)\nHund.", None, None), (2, "学校的城", None, None), (3, "", None, None)])
+    found = {r.doc_id: r.posterior for r in mixing.domain_posteriors(asked, model).collect()}
+    assert all(found[i][i] > 0.9 for i in range(3))
+    assert found[3] == pytest.approx([5 / 12, 4 / 12, 3 / 12])
