@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnwise.session import shared_dir
 
-#: Labelled documents that the classifier is fitted on, at most.
+#: Labelled documents of each domain that its words are counted in, about, where there are more.
 MAX_LABELLED = 3_000
 #: Telling words counted for each domain.
 WORDS_PER_DOMAIN = 300
@@ -50,17 +50,18 @@ class DomainModel:
 
 def fit_domains(labelled: DataFrame, key_col: str = "doc_id", text_col: str = "text", domain_col: str = "lang",
                 max_labelled: int = MAX_LABELLED) -> DomainModel:
-    """Fit the classifier on at most ``max_labelled`` rows that have a domain, picked by hash of the key.
+    """Fit the classifier on the rows that have a domain.
 
-    For each domain the words are kept that tell it best from the rest. Without labelled rows the
-    model has no domain.
+    Domains and their shares come from all rows, words from about ``max_labelled`` rows of each domain,
+    picked by hash of the key, or all where it has no more. For each domain the words are kept that tell
+    it best from the rest. Without labelled rows the model has no domain.
     """
     rows = labelled.where(F.col(domain_col).isNotNull()).select(
-        F.xxhash64(F.col(key_col).cast("string")).alias("hash"), F.col(domain_col).alias("domain"), F.col(text_col).alias("text"))
-    last = rows.select("hash").orderBy("hash").limit(max_labelled).agg(F.max("hash")).first()[0]
-    sample = rows.where(F.col("hash") <= last) if last is not None else rows.limit(0)
-    sizes = dict(sample.groupBy("domain").agg(F.count("*")).collect())
+        _draw(F.col(key_col)).alias("draw"), F.col(domain_col).alias("domain"), F.col(text_col).alias("text"))
+    counted = rows.groupBy("domain").agg(F.count("*").alias("size"))
+    sizes = dict(counted.collect())
     domains, total = tuple(sorted(sizes)), sum(sizes.values())
+    sample = rows.join(F.broadcast(counted), "domain").where(F.col("draw") * F.col("size") < max_labelled)
 
     counts = (sample.select("domain", F.explode(words_of(F.col("text"))).alias("word")).where("word <> ''")
               .groupBy("domain", "word").agg(F.count("*").alias("n")))
@@ -158,14 +159,23 @@ def target_totals(totals: Mapping[str, float], weights: Mapping[str, float] | No
 
 def copies_of(key: Column, rate: Column) -> Column:
     """A whole number of uses with the rate as its mean; the key's hash decides between the two nearest."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), key.cast("string")), 11) / F.lit(2.0**53)
-    return F.floor(rate + draw).cast("int")
+    return F.floor(rate + _draw(F.lit("copies"), key)).cast("int")
+
+
+def _draw(*key: Column) -> Column:
+    """A number from 0 to below 1 that follows from the key's hash."""
+    return F.shiftrightunsigned(F.xxhash64(*[k.cast("string") for k in key]), 11) / F.lit(2.0**53)
 
 
 def fit_mixture(docs: DataFrame, weights: Mapping[str, float] | None = None) -> tuple[DomainModel, list[list[float]], DataFrame]:
-    """The domain model, the steps and a stored table of ``doc_id``, ``tokens`` and ``posterior``."""
+    """The domain model, the steps and a stored table of ``doc_id``, ``tokens`` and ``posterior``.
+
+    A positive weight for a domain that no document is labelled with is an error, as nothing could meet it.
+    """
     shared_dir(docs.sparkSession)
     model = fit_domains(docs)
+    if missing := sorted(d for d, w in (weights or {}).items() if w > 0 and d not in model.domains):
+        raise ValueError(f"no document is labelled with {', '.join(missing)}")
     posteriors = domain_posteriors(docs.select("doc_id", "text"), model).drop("text").checkpoint()
     sums = posteriors.agg(F.lit(0), *[F.sum(F.col("tokens") * F.col("posterior")[i]) for i in range(len(model.domains))]).first()[1:]
     targets = target_totals({d: s or 0.0 for d, s in zip(model.domains, sums)}, weights)

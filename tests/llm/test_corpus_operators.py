@@ -145,3 +145,15 @@ def test_domains_are_told_by_words_in_any_case_and_script(spark):
     found = {r.doc_id: r.posterior for r in mixing.domain_posteriors(asked, model).collect()}
     assert all(found[i][i] > 0.9 for i in range(3))
     assert found[3] == pytest.approx([5 / 12, 4 / 12, 3 / 12])
+
+
+def test_a_scarce_domain_is_learned_and_mixed_like_any_other(spark):
+    rows = [(i, "the house of the man and the dog", "aa", "s") for i in range(400)] + [(-7, "das haus und der hund", "bb", "s")]
+    docs = docs_of(spark, rows)
+    model = mixing.fit_domains(docs, max_labelled=20)
+    assert model.domains == ("aa", "bb") and np.exp(model.log_prior) == pytest.approx([400 / 401, 1 / 401])
+    assert {"hund", "dog"} <= set(model.words)
+    mixed = mixing.mix_documents(docs, {"aa": 3, "bb": 1})
+    assert mixed.where("lang = 'bb'").count() > 100
+    with pytest.raises(ValueError, match="cc"):
+        mixing.mix_documents(docs, {"aa": 1, "cc": 1})
