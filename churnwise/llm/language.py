@@ -29,11 +29,9 @@ from churnwise.llm.shipping import column_function, map_batches
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 UNKNOWN = "und"
-#: Longest piece in bytes; a piece then fits in one 64-bit number.
-LONGEST_PIECE = 8
-#: Longer runs of letters are scored in parts of this many bytes.
+#: Longer runs of letters add up logarithms, as their probability may be too small for a number.
 LONGEST_WORD = 32
-#: No piece is less likely than this, so that a part's probability never falls to zero, however large the corpus.
+#: No piece is less likely than this, so that a word's probability never falls to zero, however large the corpus.
 LEAST_PROBABILITY = 1e-9
 
 _SLICE = 1 << 21
@@ -41,11 +39,16 @@ _LETTERS = tb.byte_class([(0x61, 0x7A), (0x80, 0xFF)])
 
 
 class Pieces:
-    """The vocabulary's pieces as 64-bit numbers, in a table for lookup by the thousand."""
+    """The vocabulary's pieces by 64-bit hashes, in a table for lookup by the thousand.
+
+    A hash adds up the piece's bytes, each times the factor of its distance from the piece's end.
+    """
 
     def __init__(self, pieces: list[bytes]):
         self.count = len(pieces)
-        keys = np.array([int.from_bytes(p, "big") for p in pieces], np.uint64)
+        self.longest = max(map(len, pieces))
+        self.factors = np.random.default_rng(13).integers(1, 1 << 63, self.longest, np.uint64) * np.uint64(2) + np.uint64(1)
+        keys = np.array([(np.frombuffer(p, np.uint8)[::-1] * self.factors[:len(p)]).sum() for p in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         self.slots = np.zeros(1 << 20, np.int32)
@@ -84,7 +87,7 @@ def read_pieces(tokenizer_dir: str | None = None) -> tuple[bytes, ...]:
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         tokens = [base64.b64decode(line.split()[0]).removeprefix(b" ") for line in file]
     letters = _LETTERS.astype(bool)
-    kept = {t for t in tokens if 0 < len(t) <= LONGEST_PIECE and letters[np.frombuffer(t, np.uint8)].all()}
+    kept = {t for t in tokens if t and letters[np.frombuffer(t, np.uint8)].all()}
     return tuple(sorted(kept | {bytes([b]) for b in np.flatnonzero(letters)}))
 
 
@@ -158,26 +161,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def _distinct_words(part: tb.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each word's number among the distinct ones, offsets by text, and the distinct words' spans."""
     start, end = tb.runs(part, _LETTERS)
-    if len(start) and (end - start).max() > LONGEST_WORD:
-        parts = (end - start + LONGEST_WORD - 1) // LONGEST_WORD
-        step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start, end = np.repeat(start, parts) + step * LONGEST_WORD, np.repeat(end, parts)
-        end = np.minimum(end, start + LONGEST_WORD)
     _, first, word = np.unique(tb.span_hashes(part.data, start, end, tb.AS_IS), return_index=True, return_inverse=True)
     return word, np.searchsorted(start, part.starts), start[first], end[first]
 
 
 def _blocks(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """Rows of equally long words, their length, and the piece that ends at each byte, by its length."""
+    """Rows of equally long words, their length, and the piece that ends at each byte, by its length.
+
+    Words of more than ``LONGEST_WORD`` bytes are left to ``_long_words``.
+    """
     lengths = end - start
-    for length in np.unique(lengths):
+    for length in np.unique(lengths[lengths <= LONGEST_WORD]):
         rows = np.flatnonzero(lengths == length)
         letters = data[start[rows][:, None] + np.arange(length)].astype(np.uint64)
-        found = np.full((length + 1, LONGEST_PIECE + 1, len(rows)), pieces.count)
+        found = np.full((length + 1, min(length, pieces.longest) + 1, len(rows)), pieces.count)
         for stop in range(1, length + 1):
             key = np.zeros(len(rows), np.uint64)
-            for size in range(1, min(stop, LONGEST_PIECE) + 1):
-                key |= letters[:, stop - size] << np.uint64(8 * (size - 1))
+            for size in range(1, min(stop, pieces.longest) + 1):
+                key += letters[:, stop - size] * pieces.factors[size - 1]
                 found[stop, size] = pieces.look_up(key)
         yield rows, int(length), found
 
@@ -187,7 +188,7 @@ def _forward(found: np.ndarray, length: int, probability: np.ndarray) -> np.ndar
     reach = np.zeros((length + 1, found.shape[2], probability.shape[1]))
     reach[0] = 1
     for stop in range(1, length + 1):
-        for size in range(1, min(stop, LONGEST_PIECE) + 1):
+        for size in range(1, min(stop, found.shape[1] - 1) + 1):
             reach[stop] += reach[stop - size] * probability[found[stop, size]]
     return reach
 
@@ -197,13 +198,77 @@ def _expected_pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray, piece
     """Pieces with their expected number in one occurrence of each word, and the word."""
     for rows, length, found in _blocks(data, start, end, pieces):
         ahead = _forward(found, length, probability)[:, :, 0]
-        behind = np.zeros_like(ahead)
+        behind, weight = np.zeros_like(ahead), np.zeros(found.shape)
         behind[length] = 1
         for stop in range(length, 0, -1):
-            for size in range(1, min(stop, LONGEST_PIECE) + 1):
+            for size in range(1, min(stop, found.shape[1] - 1) + 1):
                 through = probability[found[stop, size], 0] * behind[stop]
                 behind[stop - size] += through
-                yield found[stop, size], ahead[stop - size] * through / ahead[length], rows
+                weight[stop, size] = ahead[stop - size] * through / ahead[length]
+        held = np.nonzero(weight)
+        yield found[held], weight[held], rows[held[2]]
+    for long in _long_words(start, end, pieces.longest):
+        yield from _expected_in_long(data, start[long], end[long], long, pieces, probability)
+
+
+def _expected_in_long(data: np.ndarray, start: np.ndarray, end: np.ndarray, rows: np.ndarray, pieces: Pieces,
+                      probability: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_expected_pieces`` for words of any length, the longest first."""
+    ahead, first = _long_forward(data, start, end, pieces, probability)
+    ahead, chance = ahead[:, 0], _logarithm(probability[:, 0])
+    # How likely a piece is to end at each byte, from the last byte to the first
+    ends = np.zeros(len(ahead))
+    ends[first + end - start] = 1
+    out, waiting = [], 0
+    for stop, here, before, found in _long_steps(data, start, end, first, pieces, backwards=True):
+        weight = ends[here][:, None] * np.exp(ahead[before] + chance[found] - ahead[here][:, None])
+        ends[before] += weight
+        held = np.nonzero(weight)
+        out.append((found[held], weight[held], rows[held[0]]))
+        waiting += len(held[0])
+        if waiting > _SLICE or stop == 1:
+            yield tuple(map(np.concatenate, zip(*out)))
+            out, waiting = [], 0
+
+
+def _long_words(start: np.ndarray, end: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Words of more than ``LONGEST_WORD`` bytes, the longest first, in groups that bound tables of this width."""
+    order = np.argsort(start - end, kind="stable")[:np.count_nonzero(end - start > LONGEST_WORD)]
+    step = max(1, _SLICE // width)
+    for at in range(0, len(order), step):
+        yield order[at:at + step]
+
+
+def _long_steps(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray, pieces: Pieces,
+                backwards: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each number of bytes, the places of all words that have them, and of the starts of the pieces that end there.
+
+    Words come with the longest first; the places of a word's bytes begin at ``first``.
+    """
+    longest = int((end - start).max())
+    words = np.searchsorted(start - end, -np.arange(longest + 1), "right")
+    for stop in range(longest, 0, -1) if backwards else range(1, longest + 1):
+        active, size = words[stop], np.arange(1, min(stop, pieces.longest) + 1)
+        keys = np.cumsum(data[(start[:active] + stop)[:, None] - size] * pieces.factors[:len(size)], axis=1, dtype=np.uint64)
+        here = first[:active] + stop
+        yield stop, here, here[:, None] - size, pieces.look_up(keys.ravel()).reshape(keys.shape)
+
+
+def _long_forward(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces,
+                  probability: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_forward`` for words of any length, the longest first: logarithms, one word after the other, and where each begins."""
+    places = end - start + 1
+    first, chance = np.cumsum(places) - places, _logarithm(probability)
+    reach = np.zeros((places.sum(), probability.shape[1]))
+    for _, here, before, found in _long_steps(data, start, end, first, pieces):
+        ways = reach[before] + chance[found]
+        most = ways.max(axis=1)
+        reach[here] = most + np.log(np.exp(ways - most[:, None]).sum(axis=1))
+    return reach, first
+
+
+def _logarithm(probability: np.ndarray) -> np.ndarray:
+    return np.log(probability, out=np.full(probability.shape, -np.inf), where=probability > 0)
 
 
 def _scorer(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
@@ -215,6 +280,9 @@ def _scorer(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
             likelihood = np.zeros((len(start), len(model.languages)))
             for rows, length, found in _blocks(part.data, start, end, pieces):
                 likelihood[rows] = np.log(_forward(found, length, model.probability)[length])
+            for long in _long_words(start, end, pieces.longest * len(model.languages)):
+                reach, first = _long_forward(part.data, start[long], end[long], pieces, model.probability)
+                likelihood[long] = reach[first + end[long] - start[long]]
             total = tb.total_by_text(likelihood[word], offsets)
             share = np.exp(total - total.max(axis=1, keepdims=True))
             best.append(total.argmax(axis=1))

@@ -111,6 +111,30 @@ def test_forward_sums_every_segmentation():
     assert language._forward(found, length, chance)[4, 0, 0] == pytest.approx(total(b"abab"))
 
 
+def test_long_pieces_and_long_words_count_in_full(monkeypatch):
+    vocabulary = language.read_pieces()
+    assert b"international" in vocabulary and "\u043f\u0440\u0438\u0432".encode() in vocabulary
+    pieces = language.Pieces([b"a", b"b", b"ab", b"abababababab"])
+    chance = np.array([[0.3, 0.2], [0.2, 0.3], [0.1, 0.2], [0.05, 0.01], [0.0, 0.0]])
+    data = np.frombuffer(b"ab" * 15 + b"ba" * 14, np.uint8)
+    start, end = np.array([0, 30]), np.array([30, 58])
+    plain = {i: np.log(language._forward(found, n, chance)[n, k]) for rows, n, found in language._blocks(data, start, end, pieces)
+             for k, i in enumerate(rows)}
+
+    def expected():
+        total = np.zeros((2, 5))
+        for piece, weight, rows in language._expected_pieces(data, start, end, pieces, chance[:, :1]):
+            np.add.at(total, (rows, piece), weight)
+        return total
+
+    short = expected()
+    assert short @ [1, 1, 2, 12, 0] == pytest.approx([30, 28])  # the pieces make up the word
+    monkeypatch.setattr(language, "LONGEST_WORD", 5)
+    reach, first = language._long_forward(data, start, end, pieces, chance)
+    assert reach[first + end - start] == pytest.approx(np.array([plain[0], plain[1]]))
+    assert expected() == pytest.approx(short)
+
+
 def test_quality_of_held_out_text(spark, text, odd_texts):
     """Good texts are invented prose here, poor ones the same with symbols between the words."""
     rows = [(i, text(i, 60) if i % 3 else text(i, 60).replace(" ", " ### "), "en", "s") for i in range(600)]
