@@ -110,9 +110,18 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, target_reca
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of an earlier one: of each class, the smallest id stays."""
+    """The documents without near duplicates of an earlier one: of each class, the smallest id stays.
+
+    Of rows that repeat both id and text, one stays.
+    """
     repeated = similar_documents(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
+    if shared.isEmpty():
+        return kept
+    # Only rows with a shared id are compared by text, so that the other texts are not shuffled for it.
+    once = kept.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(shared, "doc_id", "left_anti").select(*docs.columns).unionAll(once)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,12 @@ def test_near_duplicates_match_all_pairs(spark, text, odd_texts, monkeypatch, bl
     assert got[len(texts)].class_id == len(texts)  # a null text is a copy of nothing
 
 
+def test_one_row_stays_of_those_that_repeat_id_and_text(spark, text):
+    rows = [(1, text(1, 30), "en", "s")] * 3 + [(2, text(2, 30), "en", "s"), (3, text(1, 30), "en", "s"), (4, None, "en", "s"), (4, None, "en", "s")]
+    kept = near_duplicates.keep_one_of_each(docs_of(spark, rows))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+
+
 @pytest.mark.parametrize("k", [1, 5, 60])
 def test_top_k_matches_brute_force(spark, k):
     draw = np.random.default_rng(k)
