@@ -170,6 +170,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark decides how many tasks share a machine
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         shown = {byte: char for char, byte in byte_alphabet().items()}
         self.letters = str.maketrans({c: "".join(map(shown.__getitem__, c.encode())) for c in map(chr, range(0xDF, 0x100))})
 
@@ -185,4 +186,5 @@ class WordEncoder:
 
     def _encode_letters(self, letters: str) -> bytes:
         """The same for a word that is one piece as it stands, which leaves out the costly search for pieces."""
-        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters.translate(self.letters))])
+        shown = letters if letters.isascii() else letters.translate(self.letters)
+        return b"".join([self.raw[token.id] for token in self.tokenizer.model.tokenize(shown)])

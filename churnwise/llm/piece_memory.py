@@ -6,7 +6,7 @@ from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import Any
 
 #: Pieces remembered by a worker in each of two generations.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 
 
 class PieceMemory:
@@ -24,12 +24,12 @@ class PieceMemory:
     def recall(self, texts: Sequence[Sequence[Hashable]]) -> Callable[[Hashable], Any]:
         """A lookup that knows all pieces of these texts; it is good until the next call."""
         wanted = set().union(*texts)
-        missing = wanted - self.recent.keys()
+        missing = wanted.difference(self.recent)
         if len(self.recent) + len(missing) > self.size:
             self.older, self.recent, missing = self.recent, {}, wanted
-        again = missing & self.older.keys()
-        self.recent.update((piece, self.older[piece]) for piece in again)
-        new = list(missing - again)
+        again = {piece: self.older[piece] for piece in missing if piece in self.older}
+        self.recent.update(again)
+        new = list(missing.difference(again))
         if new:
             self.recent.update(zip(new, self.learn(new)))
         return self.recent.__getitem__
