@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import shared_dir
+
 _GROUP = "__group"
 
 #: Parts that a group's rows are dealt into when they meet the group's cuts.
@@ -57,8 +59,7 @@ def running_totals(
 
     ``order_col`` may be several columns, compared in turn. The buckets are cut
     on ``bucket_col`` (default: the first ordering column), which must be
-    numeric and never decrease along the order, such as a byte prefix of a
-    string (see :func:`order_prefix`). A second ordering column must be numeric
+    numeric and never decrease along the order. A second ordering column must be numeric
     too, unless ``bucket_col`` is given. There are as many buckets as shuffle
     partitions, and 128 at least, unless ``buckets`` says otherwise.
     """
@@ -119,11 +120,21 @@ def running_totals(
     return out.select(*cols)
 
 
-def order_prefix(text: Column, width: int = 7) -> Column:
-    """A non-negative long from the first ``width`` UTF-8 bytes, ordered like the text.
+def row_numbers(df: DataFrame, group_col: str, order_col: str, number_col: str = "number") -> DataFrame:
+    """Add each row's place in its group, from 0, by an ordering column of any type.
 
-    Byte order of UTF-8 is code-point order, and shorter text pads with zero
-    bytes, so ``a <= b`` implies ``order_prefix(a) <= order_prefix(b)``.
+    Rows are range-partitioned on both columns whole, so however alike the values begin, each task
+    sorts about the same share of them. A row's place is its index within its partition's part of the
+    group plus what earlier partitions hold of it. The sorted rows are checkpointed, as those numbers
+    must not change between the two readings.
     """
-    head = F.substring(F.encode(text, "UTF-8"), 1, width)
-    return F.conv(F.rpad(F.hex(head), 2 * width, "0"), 16, 10).cast("long")
+    shared_dir(df.sparkSession)
+    # The id counts rows within a partition from the partition's number times 2**33.
+    placed = (df.repartitionByRange(group_col, order_col).sortWithinPartitions(group_col, order_col)
+              .withColumn("__id", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("__id", 33).alias("__part")
+    held = placed.groupBy(group_col, part).agg(F.min("__id").alias("__first"), F.count("*").alias("__n"))
+    before = Window.partitionBy(group_col).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = held.select(group_col, "__part", (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__offset"))
+    return (placed.withColumn("__part", part).join(offsets, [group_col, "__part"])
+            .select(*df.columns, (F.col("__id") + F.col("__offset")).alias(number_col)))

@@ -205,12 +205,13 @@ def compare_model_families(spark: SparkSession, folder: str, trees: int = TREES)
     """
     ts = training_set(spark, folder)
     train = cleaned_training(spark, folder).clean
-    logistic_data = model.logistic_frame(train, ts.plan)
+    logistic_data = model.logistic_frame(train, ts.plan, ts.folds)
     families = {
         "gradient_boosted_trees": lambda: oof_scores(spark, folder, trees),
         "random_forest": lambda: model.fit_folds(ts.data, ts.folds, lambda: model.random_forest(), FOLDS),
         "logistic_regression": lambda: model.fit_folds(logistic_data, ts.folds,
-                                                       lambda: model.logistic_pipeline(ts.plan), FOLDS),
+                                                       lambda: model.logistic_pipeline(ts.plan), FOLDS,
+                                                       prepare=lambda data, fold: model.add_category_rates(data, fold, ts.plan)),
     }
     # The families' fits are independent Spark jobs; submitting them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=len(families)) as pool:

@@ -16,7 +16,7 @@ from churnwise.operators import encoding, folds, metrics, profiling
 from churnwise.session import run_dir
 from churnwise.sources.customers import CLEAN_SCORING_CTE, CLEAN_TRAINING_CTE, cleaned_scoring, cleaned_training
 from churnwise.sources.schemas import CATEGORY_COLUMNS, CHURN_SCORING, CHURN_TRAINING, ID_COLUMN, LABEL_COLUMN
-from churnwise.sources.tables import read_table, stored_table
+from churnwise.sources.tables import import_csv_tables, read_table, stored_table
 
 _FEATURES = [f.name for f in CHURN_TRAINING.fields if f.name not in (ID_COLUMN, LABEL_COLUMN)]
 
@@ -51,6 +51,20 @@ def clean_scoring_customers(spark: SparkSession, folder: str, quarantine_dir: st
     return cleaned.clean
 
 
+def import_customer_csv(spark: SparkSession, csv_folder: str, out_dir: str | None = None) -> DataFrame:
+    """Import the exports ``churn_training.csv`` and ``churn_scoring.csv``, each a headed file or a folder of them.
+
+    Both are stored in ``out_dir`` (default: a new folder under the shared folder) as typed tables that
+    every other job can read; if one export is missing, neither is. Returns their records with the
+    dataset that each belongs to, ``train`` or ``score``. Missing markers become NULL, other values stay as they are.
+    """
+    out_dir = out_dir or run_dir(spark, "import_customer_csv")
+    import_csv_tables(spark, csv_folder, out_dir, ["churn_training", "churn_scoring"])
+    train, score = (read_table(spark, out_dir, name) for name in ("churn_training", "churn_scoring"))
+    return train.select(F.lit("train").alias("dataset"), "*").unionByName(
+        score.select(F.lit("score").alias("dataset"), "*"), allowMissingColumns=True)
+
+
 TABLE_SHAPE_SQL = f"""
 SELECT 'churn_training' AS table_name, count(*) AS rows, CAST({len(CHURN_TRAINING.fields)} AS INTEGER) AS columns,
        CAST({len(CHURN_TRAINING.fields) - 2} AS INTEGER) AS features FROM churn_training

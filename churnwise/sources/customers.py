@@ -74,7 +74,7 @@ def cleaned_scoring(spark: SparkSession, folder: str) -> Cleaned:
 # Reference SQL (DuckDB) for the cleaning, used to test the jobs that read the
 # cleaned tables. Each constant is a list of common table expressions; the
 # tests join them with a final SELECT.
-def _normalise_sql(schema, table: str, name: str) -> str:
+def normalise_sql(schema, table: str, name: str) -> str:
     from churnwise.functions.missing import MISSING_MARKERS
     from pyspark.sql import types as T
 
@@ -93,7 +93,7 @@ def _normalise_sql(schema, table: str, name: str) -> str:
 def _clean_sql(schema, table: str, prefix: str, label: str | None) -> str:
     label_ok = f" AND bool_and(coalesce({label} IN (0, 1), false))" if label else ""
     return (
-        _normalise_sql(schema, table, f"{prefix}_norm") + ",\n"
+        normalise_sql(schema, table, f"{prefix}_norm") + ",\n"
         f"{prefix}_distinct AS (SELECT DISTINCT * FROM {prefix}_norm),\n"
         f"{prefix}_ok AS (SELECT customer_id FROM {prefix}_distinct GROUP BY customer_id "
         f"HAVING count(*) = 1{label_ok}),\n"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.missing import null_if_marker
+from churnwise.sources.records import read_csv_text
 from churnwise.sources.schemas import SCHEMAS
 
 
@@ -47,36 +48,39 @@ def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.sum("file")).first())
 
 
-_cached: dict[tuple[str, str], DataFrame] = {}
+_cached: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 _cache_lock = threading.Lock()
 
 
 def cached_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table read once per application and kept for reuse by later reports.
+    """A table read once per application and kept for later reports, until its files change.
 
-    Blocks stay in executor memory and spill to disk under pressure; a lost
-    executor's blocks are rebuilt from the Parquet scan. Release them with
-    :func:`release_tables`.
+    While it is kept, Spark also takes it from there wherever another plan reads the same table. Blocks
+    stay in executor memory and spill to disk under pressure; a lost executor's blocks are rebuilt from
+    the Parquet scan. Release them with :func:`release_tables`.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(table_path(folder, name)))
+    key = (spark.sparkContext.applicationId, table_path(folder, name))
+    version = table_version(spark, folder, name)
     with _cache_lock:
+        if key in _cached and _cached[key][0] != version:
+            _cached.pop(key)[1].unpersist()
         if key not in _cached:
-            _cached[key] = read_table(spark, folder, name).persist(StorageLevel.MEMORY_AND_DISK)
-        return _cached[key]
+            _cached[key] = version, read_table(spark, folder, name).persist(StorageLevel.MEMORY_AND_DISK)
+        return _cached[key][1]
 
 
 def release_tables(spark: SparkSession) -> int:
-    """Unpersist every table this application cached; returns how many were released."""
+    """Unpersist every table that this application keeps; returns how many were released."""
     app = spark.sparkContext.applicationId
     with _cache_lock:
         keys = [k for k in _cached if k[0] == app]
         for k in keys:
-            _cached.pop(k).unpersist()
+            _cached.pop(k)[1].unpersist()
     return len(keys)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
-    """Read a headed CSV, treating the usual missing markers as NULL.
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files, treating the usual missing markers as NULL.
 
     CSV readers accept one null token only, so every field is read as text,
     markers become NULL, and values are converted with ``try_cast``: a bad
@@ -84,12 +88,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     column takes the narrowest of bigint, double, boolean and string that
     holds all of its non-null values, found in one aggregate pass.
 
-    Large files are read by many tasks at once. ``multi_line`` allows quoted
-    values with line breaks, at the price of one task for each file.
+    Quoted values may hold line breaks; large files are read by many tasks all the same.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-           .option("inferSchema", False).csv(path))
-    text = raw.select([null_if_marker(F.col(c)).alias(c) for c in raw.columns])
+    raw = read_csv_text(spark, path)
+    text = raw.select([null_if_marker(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     if schema is None:
         schema = _infer_types(text)
     return text.select([
@@ -99,11 +101,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     ])
 
 
-def import_csv_tables(spark: SparkSession, csv_folder: str, folder: str, names: Sequence[str], multi_line: bool = False) -> None:
-    """Store ``<csv_folder>/<name>.csv`` of each name as a table in ``folder``, which every job can then read."""
-    for name in names:
-        source = os.path.join(csv_folder, f"{name}.csv")
-        read_csv_table(spark, source, SCHEMAS.get(name), multi_line).write.parquet(table_path(folder, name))
+def import_csv_tables(spark: SparkSession, csv_folder: str, folder: str, names: Sequence[str]) -> None:
+    """Store ``<csv_folder>/<name>.csv`` of each name as a table in ``folder``, which every job can then read.
+
+    Nothing is stored unless all of them exist.
+    """
+    tables = {name: read_csv_table(spark, os.path.join(csv_folder, f"{name}.csv"), SCHEMAS.get(name)) for name in names}
+    for name, table in tables.items():
+        table.write.parquet(table_path(folder, name))
 
 
 _CANDIDATES = (("bigint", T.LongType()), ("double", T.DoubleType()), ("boolean", T.BooleanType()))

@@ -92,3 +92,28 @@ def test_tables_imported_from_csv_clean_like_the_originals(spark, tmp_path):
     import_csv_tables(spark, str(tmp_path / "csv"), str(tmp_path / "tables"), ["churn_training", "churn_scoring"])
     for job, sql in CASES[:2]:
         assert_same(job(spark, str(tmp_path / "tables")), duck(folder), sql)
+
+
+def test_categories_that_begin_alike_are_numbered_in_many_tasks(spark):
+    from churnwise.operators.running import row_numbers
+
+    values = [("a", f"same beginning {i:05}") for i in range(3000)] + [("b", t) for t in ("", "é", "z", "Z", "same")]
+    rows = spark.createDataFrame(values, "column_name string, category string").repartition(5)
+    got = row_numbers(rows, "column_name", "category")
+    for name in "ab":
+        own = sorted((v for n, v in values if n == name), key=str.encode)
+        assert {r.category: r.number for r in got.where(F.col("column_name") == name).collect()} == {v: i for i, v in enumerate(own)}
+
+
+def test_a_cached_table_follows_its_files(spark, tmp_path):
+    from churnwise.sources.schemas import CHURN_SCORING
+    from churnwise.sources.tables import cached_table, release_tables, stored_table, table_path
+
+    rows = lambda n: spark.createDataFrame([(i,) + (None,) * (len(CHURN_SCORING) - 1) for i in range(n)], CHURN_SCORING)
+    path = table_path(str(tmp_path), "churn_scoring")
+    rows(3).write.parquet(path)
+    assert cached_table(spark, str(tmp_path), "churn_scoring").count() == 3
+    assert "InMemory" in stored_table(spark, str(tmp_path), "churn_scoring")._jdf.queryExecution().toString()
+    rows(2).write.mode("append").parquet(path)
+    assert cached_table(spark, str(tmp_path), "churn_scoring").count() == 5
+    assert release_tables(spark) == 1
