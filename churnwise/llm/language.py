@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm import textbytes as tb
+from churnwise.llm.columns import columns_of
 from churnwise.llm.shipping import column_function, map_batches
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -143,7 +144,7 @@ def keep_identified(docs: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose language is known with at least this probability, columns as they are."""
     model = fit_languages(docs, read_pieces())
     found = docs.withColumn("_found", identify_language(F.col("text"), model))
-    return found.where((F.col("_found.language") != UNKNOWN) & (F.col("_found.score") >= threshold)).select(*docs.columns)
+    return found.where((F.col("_found.language") != UNKNOWN) & (F.col("_found.score") >= threshold)).select(*columns_of(docs))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

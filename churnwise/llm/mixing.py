@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.columns import columns_of
 from churnwise.session import shared_dir
 
 #: Labelled documents of each domain that its words are counted in, about, where there are more.
@@ -103,7 +105,7 @@ def domain_posteriors(df: DataFrame, model: DomainModel, text_col: str = "text",
     shares = _bind(scores, lambda given: _bind(F.array_max(given), lambda most: F.transform(given, lambda s: F.exp(s - most))))
     posterior = _bind(shares, lambda given: _bind(
         F.aggregate(given, F.lit(0.0), lambda a, x: a + x), lambda total: F.transform(given, lambda s: s / total)))
-    return df.select(*df.columns, F.size(F.split(text, " ")).cast("long").alias(tokens_col), posterior.alias(posterior_col))
+    return df.select(*columns_of(df), F.size(F.split(text, " ")).cast("long").alias(tokens_col), posterior.alias(posterior_col))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -130,19 +132,25 @@ def fit_steps(posteriors: DataFrame, targets: Sequence[float], tolerance: float
 
     ``posteriors`` has ``tokens`` and ``posterior`` and is read once a step. A domain's residual is
     scaled by its tokens at rate 1; as posteriors sum to one, steps of length 1 then never overshoot.
-    It ends once every domain is within ``tolerance`` of its target, or after ``max_steps``.
+    It ends once every domain is within ``tolerance`` of its target, or after ``max_steps``, then with a
+    warning that names the largest gap left. Without targets there are no steps.
     """
+    if not targets:
+        return []
     steps: list[list[float]] = []
     size: list[float] = []
-    while len(steps) < max_steps:
+    while True:
         used = F.col("tokens") * rate_of(F.col("posterior"), steps)
         totals = posteriors.agg(*[F.coalesce(F.sum(used * F.col("posterior")[i]), F.lit(0.0)) for i in range(len(targets))]).first()
         size = size or list(totals)
         missing = [t - x for t, x in zip(targets, totals)]
         if all(abs(m) <= tolerance * max(t, 1.0) for m, t in zip(missing, targets)):
-            break
+            return steps
+        if len(steps) == max_steps:
+            gap = max(abs(m) / max(t, 1.0) for m, t in zip(missing, targets))
+            warnings.warn(f"no rates were found that meet the targets; after {max_steps} steps a domain is still {gap:.1%} off")
+            return steps
         steps.append([m / s if s > 0 else 0.0 for m, s in zip(missing, size)])
-    return steps
 
 
 def target_totals(totals: Mapping[str, float], weights: Mapping[str, float] | None = None) -> dict[str, float]:
@@ -187,7 +195,7 @@ def mix_documents(docs: DataFrame, weights: Mapping[str, float] | None = None) -
     model, steps, _ = fit_mixture(docs, weights)
     rated = domain_posteriors(docs, model, posterior_col="_posterior", tokens_col="_tokens")
     copies = copies_of(F.col("doc_id"), rate_of(F.col("_posterior"), steps))
-    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*columns_of(docs))
 
 
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:

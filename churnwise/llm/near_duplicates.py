@@ -88,14 +88,45 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, target_reca
     one), ``n_links`` (other distinct texts with a Jaccard similarity of at least ``threshold``) and
     ``n_copies`` (documents with exactly this text, itself included). Words are runs of letters and
     digits, without regard to the case of A-Z. Null texts are copies of nothing. Keys are whole
-    numbers and should be unique; rows that repeat a key and text count as copies.
+    numbers and should be unique; rows that repeat a key and text count as copies. Rows without a key
+    are copies of those with one; a text that only such rows have is compared with no other.
     """
+    return _classified(docs, threshold, target_recall, key_col, text_col).drop("digest")
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents without near duplicates of an earlier one: of each class, the smallest id stays.
+
+    Of rows that repeat both id and text, one stays. Different texts that share an id are judged each
+    on their own, and rows without an id go if their text is also found with one.
+    """
+    classified = _classified(docs, THRESHOLD, TARGET_RECALL, "doc_id", "text")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")
+    later = classified.where(~F.col("class_id").eqNullSafe(F.col("doc_id"))).select(key, F.col("digest").alias("_digest")).distinct()
+    marked = docs.withColumns({"_key": key, "_digest": F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))})
+    kept = marked.join(later, ["_key", "_digest"], "left_anti")
+    shared = marked.groupBy("_key").agg(F.count("*").alias("_rows")).where("_rows > 1").select("_key")
+    if shared.isEmpty():
+        return kept.drop("_key", "_digest")
+    # Only rows with a shared id are compared by text, so that the other texts are not shuffled for it.
+    once = kept.join(shared, "_key", "left_semi").dropDuplicates(["_key", "_digest"])
+    return kept.join(shared, "_key", "left_anti").unionByName(once).drop("_key", "_digest")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class, links and copies of every document, by word 5-grams at a similarity of 0.8."""
+    return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def _classified(docs: DataFrame, threshold: float, target_recall: float, key_col: str, text_col: str) -> DataFrame:
+    """The same with each text's ``digest``, by which rows that share a key can be told apart."""
     shared_dir(docs.sparkSession)
     keyed = docs.select(F.col(key_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     signed = keyed.where(F.col("text").isNotNull()).select(
         "node", F.md5(F.col("text").cast("binary")).alias("digest"),
         forest_signatures(F.col("text")).alias("forest"))
-    texts = signed.groupBy("digest").agg(F.min(F.struct("node", "forest")).alias("first"), F.count("*").alias("n_copies"))
+    smallest = F.min(F.struct(F.col("node").isNull(), "node", "forest"))
+    texts = signed.groupBy("digest").agg(smallest.alias("first"), F.count("*").alias("n_copies"))
     texts = texts.select("digest", "first.node", "first.forest.size", "first.forest.trees", "n_copies").checkpoint()
 
     linked = _links(texts, keyed, threshold, target_recall)
@@ -105,30 +136,10 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, target_reca
              .select("digest", F.coalesce("component", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"), "n_copies"))
     every = docs.select(key_col, F.md5(F.col(text_col).cast("binary")).alias("digest"))
     return every.join(known, "digest", "left").select(
-        key_col, F.coalesce("class_id", F.col(key_col).cast("long")).alias("class_id"),
+        key_col, "digest", F.coalesce("class_id", F.col(key_col).cast("long")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of an earlier one: of each class, the smallest id stays.
-
-    Of rows that repeat both id and text, one stays.
-    """
-    repeated = similar_documents(docs).where("class_id <> doc_id").select("doc_id")
-    kept = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
-    if shared.isEmpty():
-        return kept
-    # Only rows with a shared id are compared by text, so that the other texts are not shuffled for it.
-    once = kept.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return kept.join(shared, "doc_id", "left_anti").select(*docs.columns).unionAll(once)
-
-
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Class, links and copies of every document, by word 5-grams at a similarity of 0.8."""
-    return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
-
-
 def _ngrams(part: tb.Slice) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct word n-grams, and where each text's begin."""
     words = tb.words(part)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.columns import columns_of
+
 SHARDS = 40
 #: Bytes that a record takes besides its text.
 RECORD_OVERHEAD = 16
@@ -56,7 +58,7 @@ def number_slots(df: DataFrame, shard_col: str, key_col: str, slot_col: str = "s
     begins = sizes.select(shard_col, "_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_begin"))
     within = Window.partitionBy(shard_col, "_group").orderBy("_order", key_col)
     numbered = grouped.withColumn("_row", F.row_number().over(within)).join(begins, [shard_col, "_group"])
-    return numbered.select(*df.columns, (F.col("_begin") + F.col("_row") - 1).alias(slot_col))
+    return numbered.select(*columns_of(df), (F.col("_begin") + F.col("_row") - 1).alias(slot_col))
 
 
 def write_shards(sharded: DataFrame, path: str, shard_col: str = "shard") -> None:

@@ -44,6 +44,8 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", v
     """
     rows, queries = (df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
                      .where(F.col(id_col).isNotNull()) for df in (rows, queries))
+    sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
+    queries = queries.where(sound)  # before they are cut into blocks, so that an id's unsound copy never hides a sound one
     longest = _longest(rows)
     found = [rows.sparkSession.createDataFrame([], _RESULT)]
     last = None

@@ -54,7 +54,8 @@ def write_archives(pages: DataFrame, path: str, date: str = CRAWL_DATE) -> None:
                 .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n"))
     records = digested.join(repeated, "digest", "left").select("page_id", "url", "payload", "digest", "first_id")
     archive = map_batches(records, _archiver(_build_dictionary(digested, date), date), "value binary")
-    archive.select(F.col("value").cast("string")).write.text(path)
+    # Only a task's first record carries the dictionary, so its archive must stay one file
+    archive.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
