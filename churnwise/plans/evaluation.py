@@ -274,6 +274,15 @@ def compare_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds.compare_thresholds(sweep, VERSION)
 
 
+def threshold_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far chance moves each model version's cheapest threshold and its savings: bounds of 95% of 1,000 resamples."""
+    shared_dir(spark)
+    sweep = thresholds.threshold_sweep(load_backtest(spark, folder), VERSION).checkpoint()
+    tuned = thresholds.compare_thresholds(sweep, VERSION).select("model_version", F.col("tuned_threshold").alias("threshold"), "savings")
+    return thresholds.threshold_confidence(sweep).join(tuned, "model_version").select(
+        "model_version", "customers", "threshold", "threshold_low", "threshold_high", "savings", "savings_low", "savings_high")
+
+
 COMPARE_MODEL_VERSIONS_SQL = f"""WITH {BACKTEST_CTE}{_POINTS_CTE}{_CV_CTE}{_SWEEP_CTE},
 pooled AS (
   SELECT model_version,

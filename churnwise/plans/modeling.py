@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.grid import FN_COST, FP_COST
 from churnwise.operators import folds as fold_ops
-from churnwise.operators import metrics, model, thresholds
+from churnwise.operators import metrics, model, reasons, thresholds
 from churnwise.operators.scores import live_model_version
 from churnwise.plans.evaluation import load_backtest
 from churnwise.plans.predictions import export_predictions
@@ -148,6 +148,20 @@ def score_customers(spark: SparkSession, folder: str, model_dir: str | None = No
     return score_frame(cleaned_scoring(spark, folder).clean, fitted, plan)
 
 
+def churn_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature raised or lowered every scoring customer's log-odds of churn in the final model.
+
+    The baseline and a customer's contributions add up to its log-odds. Missing values and unseen
+    categories are explained like any other value.
+    """
+    fitted, plan = final_model(spark, folder), training_set(spark, folder).plan
+    path = run_dir(spark, "churn_reasons")
+    fitted.stages[0].save(path)
+    customers = model.assemble(cleaned_scoring(spark, folder).clean, plan, label_col=None)
+    scored = model.positive_probability(fitted.transform(customers), "churn_probability")
+    return reasons.churn_reasons(scored, reasons.read_trees(spark, path), [feature for _, feature in plan.slots])
+
+
 def complaint_resolution_impact(spark: SparkSession, folder: str, fn_cost: int = FN_COST) -> DataFrame:
     """What resolving all open complaints would change, for each customer to score that has any.
 

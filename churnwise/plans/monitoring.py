@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.tiers import TIERS, risk_tier
+from churnwise.operators.correction import correct_probabilities
 from churnwise.operators.running import running_totals
-from churnwise.operators.scores import latest_rows, utc_date
-from churnwise.plans.evaluation import BACKTEST_CTE, VERSION, load_backtest
+from churnwise.operators.scores import last_batch_run, latest_rows, utc_date
+from churnwise.plans.evaluation import BACKTEST_CTE, VERSION, load_backtest, shared_backtest
 from churnwise.plans.predictions import load_predictions
 from churnwise.sources.customers import CLEAN_SCORING_CTE, cleaned_scoring
 from churnwise.sources.tables import read_table
@@ -205,3 +206,10 @@ def tier_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.sum("customers").over(Window.partitionBy("from_date", "from_tier"))
     return filled.select("from_date", "to_date", "from_tier", "to_tier", customers.alias("customers")) \
         .withColumn("share", F.try_divide("customers", whole))
+
+
+def corrected_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The last batch run's churn probabilities, each with the churn rate that backtests of its model version showed there."""
+    backtest = shared_backtest(spark, folder)
+    run = last_batch_run(read_table(spark, folder, "score_events")).select("customer_id", "model_version", "churn_probability").checkpoint()
+    return correct_probabilities(run, backtest)
