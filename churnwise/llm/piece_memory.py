@@ -6,7 +6,7 @@ from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import Any
 
 #: Pieces remembered by a worker in each of two generations.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 60_000
 
 
 class PieceMemory:
