@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import actions
+from churnwise.operators import actions, outreach
 from churnwise.plans.predictions import PREDICTIONS_CTE, load_predictions
+from churnwise.session import run_dir
 from churnwise.sources.customers import CLEAN_SCORING_CTE, cleaned_scoring
+from churnwise.streaming.source import complete_folders
 
 _CTE = f"{CLEAN_SCORING_CTE},{PREDICTIONS_CTE}"
 
@@ -80,3 +84,23 @@ def retention_action_list(spark: SparkSession, folder: str) -> DataFrame:
         "rm_outreach": actions.outreach_targets(customers),
     }
     return actions.retention_action_list(lists, preds)
+
+
+def retention_outreach_plan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whom each team contacts if it can reach a tenth of its worklist, for the highest total saving.
+
+    Each plan is stored as ``<out_dir>/plan=<milliseconds>`` (default: a new folder under the shared folder),
+    with one headed CSV folder per action, and takes the place of the one before in :func:`latest_plan`.
+    """
+    out_dir = out_dir or run_dir(spark, "retention_outreach_plan")
+    plan = outreach.outreach_plan(retention_action_list(spark, folder))
+    plan.write.partitionBy("action").option("header", True).csv(f"{out_dir}/plan={time.time_ns() // 1_000_000}")
+    return latest_plan(spark, out_dir)
+
+
+def latest_plan(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The contact lists of the last outreach plan that was written to the end."""
+    path = f"{out_dir}/plan={complete_folders(spark, out_dir, 'plan')[-1]}"
+    listed = spark.read.schema("customer_id long, churn_probability double, expected_saving double, action string") \
+        .option("header", True).csv(path)
+    return listed.select("customer_id", "action", "churn_probability", "expected_saving")

@@ -80,7 +80,7 @@ def latest_by_batch(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
 
 
-def _complete(spark: SparkSession, path: str, column: str) -> list[int]:
+def complete_folders(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers n of all folders ``<path>/<column>=<n>`` that were written to the end."""
     jvm = spark.sparkContext._jvm
     marks = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
@@ -94,7 +94,7 @@ def current_rows(spark: SparkSession, changelog: str, table: str, schema: T.Stru
 
     ``before`` leaves out that batch and later ones.
     """
-    stored = [n for n in _complete(spark, table, "through") if before is None or n < before]
+    stored = [n for n in complete_folders(spark, table, "through") if before is None or n < before]
     batches = read_batches(spark, changelog, schema)
     if before is not None:
         batches = batches.filter(F.col("batch_id") < before)
@@ -110,8 +110,8 @@ def upserted(spark: SparkSession, changelog: str, table: str, schema: T.StructTy
     Every merge writes a new version, ``<table>/through=<last batch>``. Older versions and merged
     batches are no longer read and may be deleted by whoever keeps the folder.
     """
-    stored = _complete(spark, table, "through")
-    last = max([*_complete(spark, changelog, "batch_id"), *stored], default=None)
+    stored = complete_folders(spark, table, "through")
+    last = max([*complete_folders(spark, changelog, "batch_id"), *stored], default=None)
     if last is None:
         return spark.createDataFrame([], schema)
     path = f"{table}/through={last}"
