@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.operators import metrics, thresholds
+from churnwise.operators import error_groups, metrics, thresholds
 from churnwise.operators.scores import backtest_scores as _backtest_scores
 from churnwise.session import shared_dir
 from churnwise.sources.customers import CLEAN_TRAINING_CTE, cleaned_training
+from churnwise.sources.schemas import CHURN_TRAINING, LABEL_COLUMN
 from churnwise.sources.tables import read_table
 
 VERSION = ["model_version"]
@@ -283,6 +284,44 @@ def threshold_confidence(spark: SparkSession, folder: str) -> DataFrame:
         "model_version", "customers", "threshold", "threshold_low", "threshold_high", "savings", "savings_low", "savings_high")
 
 
+TEXT_FEATURES = [f.name for f in CHURN_TRAINING.fields if f.dataType.typeName() == "string"]
+
+_PLAIN_CATEGORIES = " UNION ALL ".join(
+    f"SELECT customer_id, '{c}' AS feature, coalesce(nullif(trim(lower({c})), ''), 'unknown') AS value FROM clean_training" for c in TEXT_FEATURES)
+
+COSTLY_ERROR_GROUPS_SQL = f"""WITH {BACKTEST_CTE}{_SWEEP_CTE},
+plain AS MATERIALIZED ({_PLAIN_CATEGORIES}),
+judged AS MATERIALIZED (
+  SELECT b.model_version, customer_id, label = 1 AS churner, label = 1 AND score < threshold AS missed,
+         label <> 1 AND score >= threshold AS needless
+  FROM backtest_scores b JOIN best ON b.model_version = best.model_version),
+placed AS (
+  SELECT j.*, feature AS feature_1, value AS value_1, 'all' AS feature_2, 'all' AS value_2
+  FROM judged j JOIN plain p ON j.customer_id = p.customer_id
+  UNION ALL
+  SELECT j.*, p.feature, p.value, q.feature, q.value
+  FROM judged j JOIN plain p ON j.customer_id = p.customer_id
+  JOIN plain q ON p.customer_id = q.customer_id AND p.feature < q.feature),
+totals AS (
+  SELECT model_version, (40000 * count(*) FILTER (WHERE missed) + 500 * count(*) FILTER (WHERE needless)) / count(*) AS each
+  FROM judged GROUP BY model_version)
+SELECT p.model_version, feature_1, value_1, feature_2, value_2, count(*) AS customers,
+       count(*) FILTER (WHERE churner) AS churners, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE needless) AS needless,
+       40000 * count(*) FILTER (WHERE missed) + 500 * count(*) FILTER (WHERE needless) AS cost,
+       count(*) * any_value(each) AS average_cost
+FROM placed p JOIN totals t ON p.model_version = t.model_version GROUP BY ALL"""
+
+
+def costly_error_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """What each model version's mistakes at its best threshold cost, for customers who share one or two categories."""
+    shared_dir(spark)
+    customers = cleaned_training(spark, folder).clean.select("customer_id", LABEL_COLUMN, *TEXT_FEATURES).checkpoint()
+    scores = _backtest_scores(read_table(spark, folder, "score_events"), customers).checkpoint()
+    best = thresholds.best_threshold(thresholds.threshold_sweep(scores, VERSION), VERSION)
+    return error_groups.costly_error_groups(scores, best, customers, TEXT_FEATURES)
+
+
 COMPARE_MODEL_VERSIONS_SQL = f"""WITH {BACKTEST_CTE}{_POINTS_CTE}{_CV_CTE}{_SWEEP_CTE},
 pooled AS (
   SELECT model_version,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.grid import FN_COST, FP_COST
 from churnwise.operators import folds as fold_ops
-from churnwise.operators import metrics, model, reasons, thresholds
+from churnwise.operators import importance, metrics, model, reasons, thresholds
 from churnwise.operators.scores import live_model_version
 from churnwise.plans.evaluation import load_backtest
 from churnwise.plans.predictions import export_predictions
@@ -91,14 +91,19 @@ def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return train.unionByName(score).withColumn("features", vector_to_array("features"))
 
 
-def oof_scores(spark: SparkSession, folder: str, trees: int = TREES, seed: int = SEED) -> DataFrame:
-    """customer_id, fold, label, score: each labelled customer scored by the model that did not see it."""
+def cross_validation(spark: SparkSession, folder: str, trees: int = TREES, seed: int = SEED) -> tuple[DataFrame, dict]:
+    """Each labelled customer scored by the model that did not see it, and those models by fold."""
     def make():
-        ts = training_set(spark, folder)
-        return model.fit_folds(ts.data, ts.folds, lambda: model.gbt(trees=trees, seed=seed), FOLDS)
+        ts, models = training_set(spark, folder), {}
+        return model.fit_folds(ts.data, ts.folds, lambda: model.gbt(trees=trees, seed=seed), FOLDS, models=models), models
     return _remember(spark, folder, f"oof:{trees}:{seed}", make)
 
 
+def oof_scores(spark: SparkSession, folder: str, trees: int = TREES, seed: int = SEED) -> DataFrame:
+    """customer_id, fold, label, score: each labelled customer scored by the model that did not see it."""
+    return cross_validation(spark, folder, trees, seed)[0]
+
+
 def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every labelled customer once with boosted trees trained on the other four folds."""
     return oof_scores(spark, folder)
@@ -162,6 +167,23 @@ def churn_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return reasons.churn_reasons(scored, reasons.read_trees(spark, path), [feature for _, feature in plan.slots])
 
 
+def permutation_importance(spark: SparkSession, folder: str, trees: int = TREES) -> DataFrame:
+    """How much average precision on unseen customers is lost without each feature and each area of customer data.
+
+    Held-out customers exchange their values at random; those of an area's features move together.
+    """
+    scores, models = cross_validation(spark, folder, trees)
+    ts = training_set(spark, folder)
+    groups: dict[tuple[str, str], list[int]] = {}
+    # One row per customer column
+    areas = {r["feature"]: r["subject_area"] for r in read_table(spark, folder, "feature_catalog").collect()}
+    for slot, (_, feature) in enumerate(ts.plan.slots):
+        groups.setdefault(("feature", feature), []).append(slot)
+        if areas.get(feature) is not None:
+            groups.setdefault(("area", areas[feature]), []).append(slot)
+    return importance.permutation_importance(ts.data.join(ts.folds.select("customer_id", "fold"), "customer_id"), scores, models, groups)
+
+
 def complaint_resolution_impact(spark: SparkSession, folder: str, fn_cost: int = FN_COST) -> DataFrame:
     """What resolving all open complaints would change, for each customer to score that has any.
 

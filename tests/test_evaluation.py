@@ -23,6 +23,7 @@ CASES = [
     (ev.compare_thresholds, ev.COMPARE_THRESHOLDS_SQL),
     (ev.compare_model_versions, ev.COMPARE_MODEL_VERSIONS_SQL),
     (ev.lift_by_decile, ev.LIFT_BY_DECILE_SQL),
+    (ev.costly_error_groups, ev.COSTLY_ERROR_GROUPS_SQL),
 ]
 
 
