@@ -11,6 +11,7 @@ tokens, so equal documents, however many, are spread over all tasks.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,8 +42,14 @@ DIMENSIONS = 4
 BITS = 10
 _HASHED = 1 << 12
 
-#: Words of lower-case letters that no normalization changes, perhaps with one mark behind them.
-_PLAIN = re.compile("([a-zß-öø-ÿ]+)([,.:;!?)]?)")
+#: Words with a character beyond ASCII and the letters of Latin-1, or with a control character.
+_OTHER_WORDS = re.compile(r"((?<![^ \t-\r])[!-~À-ÖØ-öø-ÿ]*[^ \t-\r!-~À-ÖØ-öø-ÿ][^ \t-\r]*)")
+_OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]")
+#: What the characters of all other words are, in lower case: 1 for letters, 2 for digits, 3 for marks, 0 for blanks.
+_KIND = np.full(256, 3, np.uint8)
+_KIND[[0x20, *range(0x09, 0x0E)]] = 0
+_KIND[[*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100)]] = 1
+_KIND[0x30:0x3A] = 2
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> str:
@@ -59,14 +67,12 @@ def tokenize_documents(docs: DataFrame, vocabulary: str, key_col: str = "doc_id"
     kind = docs.schema[key_col].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _memory(vocabulary)
+        encoder = _encoder(vocabulary)
         directions = np.random.default_rng(5).normal(size=(_HASHED, DIMENSIONS))
         for batch in batches:
             for part in tb.slices(batch.column(1)):
-                # The vocabulary knows no capitals, so those of ASCII can go before words are told apart.
-                texts = [part.data[a:b].tobytes().lower().split() for a, b in zip(part.starts[:-1], part.starts[1:])]
-                known = memory.recall(texts)
-                ids = [b"".join([*map(known, words), END.to_bytes(4, "little")]) for words in texts]
+                texts = [part.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(part.starts[:-1], part.starts[1:])]
+                ids = [found + END.to_bytes(4, "little") for found in encoder.encode(texts)]
                 tokens, size = np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids])
                 slot = (tokens * np.uint32(2654435769)) >> np.uint32(20)
                 point = tb.total_by_text(directions[slot], np.r_[0, np.cumsum(size)]) / size[:, None]
@@ -158,33 +164,59 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def _piece_ends(chars: np.ndarray) -> np.ndarray:
+    """Marks the last character of each piece: a run of letters or of marks, a digit, or a contraction such as 's."""
+    kind = _KIND[chars]
+    ends = (kind > 0) & ((kind == 2) | (kind != np.r_[kind[1:], 0]))
+    quotes = np.flatnonzero(chars == ord("'"))
+    if len(quotes):
+        quotes = quotes[(quotes == 0) | (kind[quotes - 1] != 3)]  # within a run of marks a quote is one of them
+        one, two = (np.r_[chars, 0, 0][quotes + k] for k in (1, 2))
+        pair = (np.isin(one, list(b"rv")) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))
+        size = np.where(np.isin(one, list(b"stmd")), 1, 2 * pair)
+        quotes, size = quotes[size > 0], size[size > 0]
+        ends[quotes], ends[quotes + size] = False, True
+    return ends
+
+
 @lru_cache(maxsize=1)
-def _memory(vocabulary: str) -> PieceMemory:
-    return PieceMemory(WordEncoder(vocabulary))
+def _encoder(vocabulary: str) -> TextEncoder:
+    return TextEncoder(vocabulary)
 
 
-class WordEncoder:
-    """Token ids of words without white space; words never share a token."""
+class TextEncoder:
+    """Token ids of texts by a BPE vocabulary whose tokens tell whether they end a piece.
+
+    Texts of ASCII and Latin-1 letters are encoded whole: a zero byte is put behind each piece, and tokens that end
+    one have it too. Such tokens of one character have the lowest ids, so the zero byte joins the last
+    character before anything else merges. Words with other characters need the vocabulary's Unicode rules
+    and go through its public library, which is slower; they never share a token with their neighbours.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark decides how many tasks share a machine
+        byte_of = byte_alphabet()
+        ranks = {}
+        for token, rank in json.loads(vocabulary)["model"]["vocab"].items():
+            shown = token.removesuffix("</w>")
+            ranks[bytes(map(byte_of.__getitem__, shown)) + b"\0" * (shown != token)] = rank
+        self.plain = tiktoken.Encoding("pieces", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        shown = {byte: char for char, byte in byte_alphabet().items()}
-        self.letters = str.maketrans({c: "".join(map(shown.__getitem__, c.encode())) for c in map(chr, range(0xDF, 0x100))})
-
-    def __call__(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode("utf-8", "replace") for word in words]
-        plain = list(map(_PLAIN.fullmatch, texts))
-        rest = iter(self._encode([text for text, match in zip(texts, plain) if not match]))
-        mark = dict(zip(",.:;!?)", self._encode(list(",.:;!?)")))) | {"": b""}
-        return [self._encode_letters(match[1]) + mark[match[2]] if match else next(rest) for match in plain]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_letters(self, letters: str) -> bytes:
-        """The same for a word that is one piece as it stands, which leaves out the costly search for pieces."""
-        shown = letters if letters.isascii() else letters.translate(self.letters)
-        return b"".join([self.raw[token.id] for token in self.tokenizer.model.tokenize(shown)])
+        self.memory = PieceMemory(self._encode_words)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        # Every second part is a word with other characters
+        parts = [_OTHER_WORDS.split(text) if _OTHER.search(text) else [text] for text in texts]
+        known = self.memory.recall([part[1::2] for part in parts])
+        return [b"".join([known(x) if i % 2 else self._encode_plain(x) for i, x in enumerate(part)]) for part in parts]
+
+    def _encode_plain(self, text: str) -> bytes:
+        chars = np.frombuffer(text.lower().encode("latin-1"), np.uint8)
+        marked = np.insert(chars, np.flatnonzero(_piece_ends(chars)) + 1, 0)
+        pieces = marked[_KIND[marked] > 0].tobytes().decode("latin-1")
+        return np.array(self.plain.encode_ordinary(pieces), "<u4").tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]

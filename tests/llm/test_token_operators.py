@@ -163,3 +163,14 @@ def test_conversations_are_repaired_by_their_faults(spark):
     assert [tuple(m) for m in got[1].messages] == [("user", "Hi."), ("assistant", "Hello!")]
     assert [tuple(m) for m in got[2].messages] == [("system", "Be brief."), ("user", "Go?"), ("assistant", "")]
     assert got[3].messages == []
+
+
+def test_texts_are_encoded_as_the_public_tokenizer_does(folder):
+    """Made-up mixtures of contractions, marks, blanks, capitals and characters that normalization changes."""
+    draw = random.Random(1)
+    parts = ["'s", "'re", "don't", "''s", "!'s", "'", " ", "\n", "5", "'lx", "'ve", "é", "É", "ß", "µ", "¼", "ΑΣ", "́", "é", "\x1c",
+             "\x00", "\xa0", "<|endoftext|>", "</w>", "İ", "A", "ab", "...", "漢字", "ªb", "×", " ", "\x7f", "th", "ing"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
+    found = packing.TextEncoder(packing.read_vocabulary(folder)).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain(tokenizer, t) for t in texts]
