@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import re
 from bisect import bisect
 
@@ -168,7 +169,7 @@ def test_conversations_are_repaired_by_their_faults(spark):
 def test_texts_are_encoded_as_the_public_tokenizer_does(folder):
     """Made-up mixtures of contractions, marks, blanks, capitals and characters that normalization changes."""
     draw = random.Random(1)
-    parts = ["'s", "'re", "don't", "''s", "!'s", "'", " ", "\n", "5", "'lx", "'ve", "é", "É", "ß", "µ", "¼", "ΑΣ", "́", "é", "\x1c",
+    parts = ["'s", "'re", "don't", "''s", "!'s", "'", " ", "\n", "5", "'lx", "'ve", "\xe9", "\xc9", "\xdf", "\xb5", "\xbc", "ΑΣ", "́", "é", "\x1c",
              "\x00", "\xa0", "<|endoftext|>", "</w>", "İ", "A", "ab", "...", "漢字", "ªb", "×", " ", "\x7f", "th", "ing"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
     tokenizer = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
