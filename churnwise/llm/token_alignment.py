@@ -1,14 +1,12 @@
 """Align the tokens that two tokenizers cut the same text into.
 
-The tokens of both are intervals of the text's bytes. Sorted together by start,
-with a running maximum of their ends, they fall into groups: a group ends where
-a token starts at or after the maximum so far, which is where tokens of both
-tokenizers end. Within a group, tokens of one side are matched with those of the
-other that they overlap; where such a pair also ends together, it is a link.
-
-Both tokenizers always cut before a blank that follows a visible character. So
-texts are handled in pieces between such places, and each worker aligns a piece
-that occurs often only once.
+The tokens of both are intervals of the text's bytes, without gaps. So they fall
+into groups that end where tokens of both tokenizers end, and each group's last
+two tokens are a link: a pair that overlaps and ends together.
+
+Texts are encoded whole, many at a time, as a text's end and the blanks in it
+decide how it is cut. No piece of text is remembered, so a worker's memory
+depends neither on the corpus nor on its words.
 """
 
 from __future__ import annotations
@@ -29,13 +27,11 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import textbytes as tb
 from churnwise.llm.byte_bpe import PATTERN
-from churnwise.llm.piece_memory import PieceMemory
 from churnwise.llm.shipping import column_function, map_batches
 from churnwise.session import run_dir
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-_PIECE_START = re.compile(r"(?<=\S)(?= )")
 _LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 _ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
 
@@ -136,75 +132,37 @@ class Aligner:
         self.second_size = np.array([len(token) for token in self.second_bytes])
         # Ids as text, first with what follows inside a group's side and then with what follows its end
         self.names = [f"{i}{end}" for size, ends in ((len(self.first_size), ",|"), (len(self.second_size), ",;")) for i in range(size) for end in ends]
-        self.memory = PieceMemory(self._align_pieces)
 
     def align(self, part: tb.Slice) -> list[pa.Array]:
         """Numbers of tokens and groups, the groups as text, and the links of each text of a slice."""
-        texts = []
-        for a, b in zip(part.starts[:-1], part.starts[1:]):
-            text = part.data[a:b].tobytes().decode("utf-8", "replace")
-            lossless = a < b and ("�" not in text or text.encode() == part.data[a:b].tobytes())
-            texts.append(_PIECE_START.split(" " + text) if lossless else [])
-        known = self.memory.recall(texts)
-        counts, groups, links, sizes = [], [], [], []
-        for pieces in texts:
-            found = list(map(known, pieces))
-            if not found or None in found:
-                found = [(0, 0, 0, "", b"")]
-            a, b, n, names, linked = zip(*found)
-            counts.append((sum(a), sum(b), sum(n)))
-            groups.append(";".join(names))
-            links += linked
-            sizes.append(sum(map(len, linked)) // 8)
-        pairs = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
-        values = pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], fields=list(_LINKS.value_type))
-        offsets = pa.array(np.cumsum([0, *sizes]), pa.int32())
-        return [*(pa.array(column, pa.int64()) for column in zip(*counts)), pa.array(groups, pa.string()),
-                pa.ListArray.from_arrays(offsets, values)]
-
-    def _align_pieces(self, pieces: list[str]) -> list[tuple[int, int, int, str, bytes] | None]:
-        """Each piece's tokens, groups and links; nothing for pieces that the second tokenizer changes."""
-        raw = [piece.encode() for piece in pieces]
-        second = self.second.encode([piece[1:] for piece in pieces], num_threads=1)  # it adds the leading blank itself
-        same = [b"".join(map(self.second_bytes.__getitem__, ids)) == text for ids, text in zip(second, raw)]
-        kept = [i for i, is_same in enumerate(same) if is_same]
-        found: list[tuple[int, int, int, str, bytes] | None] = [None] * len(pieces)
-        if not kept:
-            return found
-        sides = [[self.first.encode_ordinary(pieces[i]) for i in kept], [second[i] for i in kept]]
-        count = [np.array([len(ids) for ids in side]) for side in sides]
-        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in sides)
+        raw = [part.data[a:b].tobytes() for a, b in zip(part.starts[:-1], part.starts[1:])]
+        texts = [text.decode("utf-8", "replace") for text in raw]
+        second = self.second.encode(texts, num_threads=1)  # it adds the leading blank itself
+        kept = [bool(text) and b"".join(map(self.second_bytes.__getitem__, ids)) == b" " + text for ids, text in zip(second, raw)]
+        first = [self.first.encode_ordinary(" " + text) if keep else [] for text, keep in zip(texts, kept)]
+        second = [ids if keep else [] for ids, keep in zip(second, kept)]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (first, second))
+        upto_a, upto_b = (np.cumsum([0, *map(len, side)]) for side in (first, second))
+
         end_a, end_b = np.cumsum(self.first_size[a]), np.cumsum(self.second_size[b])
-        start_a, start_b = end_a - self.first_size[a], end_b - self.second_size[b]
-
-        side = np.repeat([0, 1], [len(a), len(b)])
-        start, end = np.r_[start_a, start_b], np.r_[end_a, end_b]
-        order = np.lexsort((side, start))
-        group = np.zeros(len(order), np.int64)
-        group[order[1:]] = np.cumsum(start[order[1:]] >= np.maximum.accumulate(end[order])[:-1])
-
-        # Tokens of the second side that each of the first overlaps lie next to each other
-        low, high = np.searchsorted(end_b, start_a, "right"), np.searchsorted(start_b, end_a, "left")
-        met = high - low
-        left = np.repeat(np.arange(len(a)), met)
-        right = np.arange(len(left)) + np.repeat(low - np.cumsum(met) + met, met)
-        together = end_a[left] == end_b[right]
-        left, right = left[together], right[together]
-        links = np.stack([a[left], b[right]], axis=1).astype(np.int32)
-
-        order = np.lexsort((start, side, group))
-        last = np.r_[(np.diff(group[order]) != 0) | (np.diff(side[order]) != 0), True]
-        code = 2 * np.r_[a, len(self.first_size) + b][order] + last
-        names = list(map(self.names.__getitem__, code.tolist()))
-
-        ends_a, ends = np.cumsum(count[0]), np.cumsum(count[0] + count[1])
-        last_group = group[:len(a)][ends_a - 1]
-        ends_link = np.searchsorted(left, ends_a, "left")
-        before = at = linked = 0
-        for i, n_a, n_b, upto, to, link in zip(kept, count[0].tolist(), count[1].tolist(), (last_group + 1).tolist(), ends.tolist(), ends_link.tolist()):
-            found[i] = (n_a, n_b, upto - before, "".join(names[at:to])[:-1], links[linked:link].tobytes())
-            before, at, linked = upto, to, link
-        return found
+        ends = np.zeros((2, 1 + (end_a[-1] if len(a) else 0)), bool)
+        ends[0, end_a] = ends[1, end_b] = True
+        last_a, last_b = ends[1, end_a], ends[0, end_b]
+        links = np.flatnonzero(last_a), np.flatnonzero(last_b)
+        upto_link = np.searchsorted(links[0], upto_a)
+
+        # A group's tokens of the first side come after all of the second side's earlier groups, and before its own
+        before_a, before_b = (np.r_[0, side + 1] for side in links)
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + before_b[np.cumsum(last_a) - last_a]] = 2 * a + last_a
+        names[np.arange(len(b)) + before_a[np.cumsum(last_b) - last_b + 1]] = 2 * (b + len(self.first_size)) + last_b
+        names = list(map(self.names.__getitem__, names.tolist()))
+        bounds = (upto_a + upto_b).tolist()
+        groups = ["".join(names[low:high])[:-1] for low, high in zip(bounds[:-1], bounds[1:])]
+
+        pairs = pa.StructArray.from_arrays([pa.array(side[at].astype(np.int32)) for side, at in zip((a, b), links)], fields=list(_LINKS.value_type))
+        return [*(pa.array(np.diff(upto), pa.int64()) for upto in (upto_a, upto_b, upto_link)), pa.array(groups, pa.string()),
+                pa.ListArray.from_arrays(pa.array(upto_link, pa.int32()), pairs)]
 
 
 def byte_alphabet() -> dict[str, int]:

@@ -66,6 +66,15 @@ def test_alignment_matches_tokens_cut_by_hand(spark, odd_texts, folder):
         assert found == align_by_hand(texts[row.doc_id] or "", first, second)
 
 
+def test_a_text_may_end_in_a_single_blank(spark, folder):
+    first = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    texts = ["one two ", "one\n ", "a b  ", "one "]
+    for row in token_alignment.align_documents(frame(spark, texts), token_alignment.read_tokenizers(folder)).collect():
+        assert row.n_groups > 1
+        assert (row.n_a, row.n_b, row.n_groups, row.groups) == align_by_hand(texts[row.doc_id], first, second)[:4]
+
+
 def test_links_are_weighed_by_the_whole_corpus(spark, tmp_path, folder):
     texts = ["one two", "one two three", "one", None, "", "two,"]
     frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
