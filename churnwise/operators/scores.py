@@ -102,17 +102,14 @@ RULES = ("conflicting_copies", "failed", "out_of_range", "unknown_source", "unkn
          "bad_fold", "early_arrival")
 
 
-def flag_rules(events: DataFrame, model_runs: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """The event columns plus one boolean per row-level rule (all rules but conflicting_copies).
+def _lookups(model_runs: DataFrame, customer_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct registered model versions, ``__mv``, and known customers, ``__cid``, so joins never multiply events."""
+    return (model_runs.select(F.col("model_version").alias("__mv")).dropDuplicates(["__mv"]).withColumn("__known_model", F.lit(True)),
+            customer_ids.select(F.col("customer_id").alias("__cid")).distinct().withColumn("__known_customer", F.lit(True)))
 
-    The registry of model versions and the known customer ids are joined as
-    lookup tables; both are deduplicated first, so the joins never multiply
-    event rows.
-    """
-    versions = model_runs.select(F.col("model_version").alias("__mv")).dropDuplicates(["__mv"]) \
-        .withColumn("__known_model", F.lit(True))
-    known = customer_ids.select(F.col("customer_id").alias("__cid")).distinct() \
-        .withColumn("__known_customer", F.lit(True))
+
+def _row_rules() -> dict[str, Column]:
+    """Whether an event joined with both lookups breaks each row-level rule."""
     prob, pred, fold = F.col("churn_probability"), F.col("churn_prediction"), F.col("fold")
     flags = {
         "failed": prob.isNull(),
@@ -124,10 +121,20 @@ def flag_rules(events: DataFrame, model_runs: DataFrame, customer_ids: DataFrame
                      .otherwise(fold.isNotNull()),
         "early_arrival": F.col("ingested_at") < F.col("scored_at"),
     }
+    return {name: F.coalesce(expr, F.lit(False)) for name, expr in flags.items()}
+
+
+def flag_rules(events: DataFrame, model_runs: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """The event columns plus one boolean per row-level rule (all rules but conflicting_copies).
+
+    The registry of model versions and the known customer ids are joined as
+    lookup tables; both are deduplicated first, so the joins never multiply
+    event rows.
+    """
+    versions, known = _lookups(model_runs, customer_ids)
     joined = (events.join(versions, events.model_version == F.col("__mv"), "left")
               .join(known, events.customer_id == F.col("__cid"), "left"))
-    return joined.select(*[F.col(c) for c in events.columns],
-                         *[F.coalesce(expr, F.lit(False)).alias(name) for name, expr in flags.items()])
+    return joined.select(*[F.col(c) for c in events.columns], *[expr.alias(name) for name, expr in _row_rules().items()])
 
 
 def first_broken_rule(rules=RULES) -> Column:
@@ -144,16 +151,25 @@ def score_event_quarantine(events: DataFrame, model_runs: DataFrame, customer_id
     Rules in order: conflicting_copies, failed, out_of_range, unknown_source,
     unknown_model, unknown_customer, bad_fold, early_arrival. A rule holds when
     any copy breaks it. ``customer_ids`` has one column, ``customer_id``.
+
+    Each stored row is shuffled once, to meet its copies. As copies that differ
+    break the first rule, one copy stands for all in the others, and only its
+    ids and broken rules go on to meet the known customers.
     """
-    flagged = flag_rules(events, model_runs, customer_ids).withColumn(
-        "__row", F.struct(*[F.col(c) for c in events.columns]))
-    row_rules = [r for r in RULES if r != "conflicting_copies"]
-    per_event = flagged.groupBy("event_id").agg(
-        F.count("*").alias("copies"),
-        (~F.min("__row").eqNullSafe(F.max("__row"))).alias("conflicting_copies"),
-        *[F.bool_or(F.col(r)).alias(r) for r in row_rules])
-    return per_event.select("event_id", first_broken_rule().alias("reason"), "copies") \
-        .filter(F.col("reason").isNotNull())
+    versions, known = _lookups(model_runs, customer_ids)
+    row = F.struct(*[F.col(c) for c in events.columns if c != "event_id"])
+    copies = events.repartition("event_id").groupBy("event_id").agg(
+        F.count("*").alias("copies"), F.min(row).alias("__row"), F.max(row).alias("__other"))
+    one = copies.select("event_id", "copies", (~F.col("__row").eqNullSafe(F.col("__other"))).alias("conflicting_copies"), "__row.*")
+    flags, at = _row_rules(), RULES.index("unknown_customer")
+    flagged = one.join(versions, F.col("model_version") == F.col("__mv"), "left").withColumns(
+        {name: expr for name, expr in flags.items() if name != "unknown_customer"})
+    narrow = flagged.select("event_id", "copies", "customer_id", first_broken_rule(RULES[:at]).alias("__before"),
+                            first_broken_rule(RULES[at + 1:]).alias("__after"))
+    unknown = F.when(flags["unknown_customer"], F.lit("unknown_customer"))
+    return (narrow.join(known, F.col("customer_id") == F.col("__cid"), "left")
+            .select("event_id", F.coalesce("__before", unknown, "__after").alias("reason"), "copies")
+            .filter(F.col("reason").isNotNull()))
 
 
 def daily_score_monitor(events: DataFrame) -> DataFrame:

@@ -77,11 +77,14 @@ def score_event_quarantine(spark: SparkSession, folder: str, out_dir: str | None
     """Events breaking a rule of the log, with the first broken rule; also written with their rows.
 
     The quarantined events' stored rows, with the reason, go to ``out_dir``
-    (default: a new folder under the shared folder) as Parquet.
+    (default: a new folder under the shared folder) as Parquet. The events and
+    their reasons are found once and stored, for that and for the result.
     """
-    quarantine = quarantine_frame(spark, folder)
+    run = run_dir(spark, "score_event_quarantine")
+    quarantine_frame(spark, folder).write.parquet(f"{run}/reasons")
+    quarantine = spark.read.parquet(f"{run}/reasons")
     events = read_table(spark, folder, "score_events")
-    path = out_dir or os.path.join(run_dir(spark, "score_event_quarantine"), "events")
+    path = out_dir or os.path.join(run, "events")
     events.join(quarantine.select("event_id", "reason"), "event_id", "inner").write.mode("overwrite").parquet(path)
     return quarantine
 

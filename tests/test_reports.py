@@ -1,3 +1,4 @@
+import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from churnwise.plans import actions as act
 from churnwise.plans import predictions as pr
 from churnwise.plans import score_log as sl
+from churnwise.sources.schemas import SCHEMAS
 from comparing import assert_same, data_dir, duck
 
 CASES = [
@@ -95,3 +97,20 @@ def test_approx_outreach_differs_only_near_the_cuts(spark):
     exact = {r.customer_id for r in act.outreach_targets(spark, folder).collect()}
     approx = act.approx_outreach_targets(spark, folder).collect()
     assert abs(len(approx) - len(exact)) <= 0.05 * max(len(exact), 1) + 2
+
+
+def test_quarantine_is_found_once_and_stored(spark, tmp_path):
+    """The events are made up for the test: a good one with a copy, then one for each of four rules."""
+    at, late = datetime.datetime(2024, 1, 2), datetime.datetime(2024, 1, 3)
+    good = dict(event_id=1, customer_id=5, model_version="m", source="online", scored_at=at, ingested_at=late, churn_probability=0.2, churn_prediction=0)
+    events = [good, good, good | {"event_id": 2}, good | {"event_id": 2, "churn_probability": None}, good | {"event_id": 3, "model_version": "x", "customer_id": 6},
+              good | {"event_id": 4, "customer_id": 6, "fold": 1}, good | {"event_id": 5, "scored_at": late, "ingested_at": at}]
+    spark.createDataFrame(events, SCHEMAS["score_events"]).write.parquet(f"{tmp_path}/score_events.parquet")
+    spark.createDataFrame([("m",)], "model_version string").write.parquet(f"{tmp_path}/model_runs.parquet")
+    for name in ("churn_training", "churn_scoring"):
+        spark.createDataFrame([(5,)], "customer_id long").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = sl.score_event_quarantine(spark, str(tmp_path), str(tmp_path / "events"))
+    assert {r.event_id: (r.reason, r.copies) for r in found.collect()} == {
+        2: ("conflicting_copies", 2), 3: ("unknown_model", 1), 4: ("unknown_customer", 1), 5: ("early_arrival", 1)}
+    assert spark.read.parquet(str(tmp_path / "events")).count() == 5
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
