@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import folds
 from churnwise.plans import preparation as prep
+from churnwise.sources.customers import clean_customers
 from churnwise.sources.tables import import_csv_tables, read_table
 from comparing import assert_same, data_dir, duck
 
@@ -43,6 +44,17 @@ def test_cleaning_keeps_text_byte_for_byte(spark):
     assert bad == {3: "conflicting_rows", 4: "bad_label"}
 
 
+def test_cleaning_compares_rows_without_a_key_apart_from_the_joins(spark, capsys):
+    rows = [(1, 0), (2, 0), (2, 0), (3, 0), (3, 1), (None, 1), (None, 1)]
+    cleaned = clean_customers(spark.createDataFrame(rows, "customer_id long, churn int"), label="churn")
+    assert sorted(map(tuple, cleaned.clean.collect()), key=str) == [(1, 0), (2, 0), (None, 1)]
+    assert cleaned.quarantined.collect() == [(3, "conflicting_rows")]
+    cleaned.clean.explain(extended=True)
+    # A null-safe join builds a broadcast table of many megabytes, however few customers it holds.
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("<=>" in line for line in joins)
+
+
 def test_vocabulary_orders_by_code_point(spark):
     rows = [(1, "female"), (2, "FEMALE"), (3, "Female"), (4, " Male"), (5, "Male"), (6, None), (7, "Male")]
     df = spark.createDataFrame(rows, "customer_id long, gender string")
