@@ -151,3 +151,10 @@ def test_model_results_follow_the_stored_table(spark, tmp_path):
     table.filter("customer_id % 2 = 0").write.mode("overwrite").parquet(f"{folder}/churn_training.parquet")
     expected = cleaned_training(spark, folder).clean.count()
     assert modeling.training_set(spark, folder).data.count() == expected < before
+
+
+def test_customers_stored_in_one_row_group_are_shared_out(spark, tmp_path):
+    spark.range(20_000).withColumnRenamed("id", "customer_id").coalesce(1).write.parquet(f"{tmp_path}/churn_scoring.parquet")
+    customers = modeling.customers_to_score(spark, str(tmp_path))
+    tasks = [r["count"] for r in customers.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) == min(5, spark.sparkContext.defaultParallelism) and max(tasks) < 1.2 * min(tasks)
