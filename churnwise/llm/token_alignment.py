@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import textbytes as tb
 from churnwise.llm.byte_bpe import PATTERN
-from churnwise.llm.shipping import column_function, map_batches
+from churnwise.llm.shipping import map_batches
 from churnwise.session import run_dir
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+#: Bytes of text aligned at once. Larger slices are no faster and only take memory.
+SLICE_BYTES = 1 << 17
+
 _LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 _ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
 
@@ -60,7 +63,7 @@ def align_documents(docs: DataFrame, tokenizers: tuple[bytes, bytes], key_col: s
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*tokenizers)
         for batch in batches:
-            for part in tb.slices(batch.column(1)):
+            for part in tb.slices(batch.column(1), SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.first:part.last], *aligner.align(part)],
                     ["key", "n_a", "n_b", "n_groups", "groups", "links"])
@@ -79,6 +82,23 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(counts.groupBy("b").agg(F.max("n").alias("best")), "b").select("a", "b", "n", "best")
 
 
+def weigh_links(aligned: DataFrame) -> DataFrame:
+    """The aligned rows with sums in place of their ``links``: ``n_links``, ``n_best`` and ``count_sum``.
+
+    ``n_best`` counts the links whose pair is the most frequent one of its second id in all rows, and ``count_sum``
+    adds up how often each link's pair occurs in them. Links meet their counts one by one, so no task holds
+    those of many texts at once. ``aligned`` is read twice and should be stored.
+    """
+    rows = [c for c in aligned.columns if c != "links"]
+    # Equal rows are told apart by a number of their own, given before each becomes a row for every link
+    numbered = aligned.withColumns({"n_links": F.size("links").cast("long"), "__row": F.monotonically_increasing_id()})
+    links = numbered.select("__row", *rows, "n_links", F.explode_outer("links").alias("__link")).withColumns(
+        {"__a": F.col("__link.a"), "__b": F.col("__link.b")})
+    counts = F.broadcast(link_counts(aligned).toDF("__a", "__b", "__n", "__best"))  # bounded by the vocabularies
+    sums = F.count_if(F.col("__n") == F.col("__best")).alias("n_best"), F.coalesce(F.sum("__n"), F.lit(0)).alias("count_sum")
+    return links.join(counts, ["__a", "__b"], "left").groupBy("__row", *rows, "n_links").agg(*sums).drop("__row")
+
+
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document.
 
@@ -92,23 +112,7 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     (align_documents(docs, read_tokenizers()).select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256"))
      .write.option("compression", "zstd").parquet(path))
     aligned = spark.read.parquet(path)
-    counts = link_counts(aligned).toArrow()  # bounded by the vocabularies
-    pair = counts["b"].to_numpy().astype(np.int64) << 32 | counts["a"].to_numpy()
-    order = np.argsort(pair)
-    pair, n, best = pair[order], counts["n"].to_numpy()[order], counts["best"].to_numpy()[order]
-
-    def weigh(links: pa.Array) -> pa.Array:
-        ends = links.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
-        found = links.flatten()
-        at = np.searchsorted(pair, found.field("b").to_numpy().astype(np.int64) << 32 | found.field("a").to_numpy())
-        offsets = np.r_[0, ends]
-        sums = [tb.total_by_text(values, offsets) for values in ((n[at] == best[at]).astype(np.int64), n[at])]
-        return pa.StructArray.from_arrays([pa.array(s) for s in sums], names=["n_best", "count_sum"])
-
-    weigh.__annotations__ = {"links": pa.Array, "return": pa.Array}
-    weighed = aligned.withColumn("weight", column_function(weigh, "n_best long, count_sum long")(F.col("links")))
-    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
-                          "weight.n_best", "weight.count_sum", "groups_sha256")
+    return weigh_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 @lru_cache(maxsize=1)

@@ -88,6 +88,14 @@ def test_links_are_weighed_by_the_whole_corpus(spark, tmp_path, folder):
         assert len(row.groups_sha256) == (64 if own else 0)
 
 
+def test_links_are_weighed_without_whole_batches_of_texts(spark):
+    rows = [(1, [(1, 5), (2, 5), (1, 5)]), (1, [(1, 5), (2, 5), (1, 5)]), (2, [(2, 6)]), (None, []), (None, [])]
+    weighed = token_alignment.weigh_links(spark.createDataFrame(rows, "doc_id long, links array<struct<a: int, b: int>>"))
+    # A Python function would be handed the links of thousands of texts at once
+    assert "Python" not in weighed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, weighed.collect()), key=str) == [(1, 3, 2, 10), (1, 3, 2, 10), (2, 1, 1, 1), (None, 0, 0, 0), (None, 0, 0, 0)]
+
+
 def test_a_full_memory_forgets_only_what_is_not_used():
     learned = []
     memory = PieceMemory(lambda pieces: learned.extend(pieces) or [p * 2 for p in pieces], size=4)
